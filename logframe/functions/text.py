@@ -58,7 +58,9 @@ def strict_long(col) -> Column:
 def integer_text_roundtrips(col) -> Column:
     """True when the text, read as a 64-bit integer and written back, keeps its length.
 
-    ``'0012'``, ``' 123'``, ``'+5'``, ``'12.5'`` and overflowing text fail; NULL gives NULL.
+    ``'0012'``, ``' 123'``, ``'+5'``, ``'12.5'``, ``''`` and overflowing text give false;
+    NULL gives NULL.
     """
     c = as_col(col)
-    return F.length(strict_long(c).cast("string")) == F.length(c)
+    same = F.coalesce(F.length(strict_long(c).cast("string")) == F.length(c), F.lit(False))
+    return F.when(c.isNotNull(), same)
