@@ -9,7 +9,7 @@ from logframe.functions.features import (
     slot_of,
     valid_feature_ids,
 )
-from logframe.functions.nested import json_fields, map_value, nested_field, parse_json
+from logframe.functions.nested import map_value, nested_field, parse_json, promote_json_fields
 from logframe.functions.tags import first_tag_containing, flag_label, pattern_flag, regex_extract_tag
 from logframe.functions.text import (
     concat_columns,
@@ -33,13 +33,13 @@ __all__ = [
     "flag_label",
     "hour_label",
     "integer_text_roundtrips",
-    "json_fields",
     "local_day",
     "map_value",
     "nested_field",
     "parse_feature_ids",
     "parse_json",
     "pattern_flag",
+    "promote_json_fields",
     "quotient_remainder",
     "regex_extract_tag",
     "replace_sentinel",

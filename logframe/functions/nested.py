@@ -35,7 +35,11 @@ def parse_json(col, schema) -> Column:
     return F.from_json(as_col(col), schema)
 
 
-def json_fields(col, schema, fields) -> list[Column]:
-    """Parse JSON once and return the chosen top-level fields as columns."""
-    parsed = parse_json(col, schema)
-    return [parsed.getField(f).alias(f) for f in fields]
+def promote_json_fields(df, col, schema, fields, keep=()):
+    """Parse a JSON text column once and lift the chosen top-level fields to columns.
+
+    The parse happens in its own projection; building one ``from_json`` per
+    field would parse every text once per field.
+    """
+    parsed = df.select(*keep, parse_json(col, schema).alias("_lf_json"))
+    return parsed.select(*keep, *[F.col("_lf_json").getField(f).alias(f) for f in fields])

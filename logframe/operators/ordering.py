@@ -7,6 +7,13 @@ splits even a run of identical keys) and sorted inside each partition; each
 partition is then handled locally and its first row is completed from a
 table with one row per partition, whose size is bounded by the partition
 count and is therefore safe to broadcast.
+
+The per-partition table and the rows must describe the same partitions, but
+two evaluations of a range exchange may sample different bounds. The locally
+processed rows are therefore checkpointed once (a reliable checkpoint in
+``spark.checkpoint.dir``), and both the small table and the final rows are
+read from that copy. It also cuts the lineage, so a lost executor does not
+recompute the sort.
 """
 
 from __future__ import annotations
@@ -19,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logframe.sources.workspace import checkpoint_root
+
 SEQ = "_lf_seq"
 PART = "_lf_part"
 LOCAL = "_lf_local"
@@ -62,7 +71,8 @@ def sort_with_position(
     df: DataFrame, order_by: Sequence[Column], name: str = "position", partitions: int | None = None
 ) -> DataFrame:
     """Add ``position`` = 1..n along a global order without a single-task window."""
-    ranged = range_sorted(df, order_by, partitions)
+    checkpoint_root(df.sparkSession)
+    ranged = range_sorted(df, order_by, partitions).checkpoint(eager=True)
     sizes = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("_lf_n"))
     before = F.sum("_lf_n").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(PART, F.coalesce(before, F.lit(0)).alias("_lf_offset"))
@@ -127,9 +137,10 @@ def lag_diff(
     schema = T.StructType(
         ranged.schema.fields + [T.StructField(prev_name, value_type, True), T.StructField(FIRST, T.BooleanType(), False)]
     )
-    lagged = ranged.mapInArrow(_local_lag(value, keys, prev_name), schema)
+    checkpoint_root(df.sparkSession)
+    lagged = ranged.mapInArrow(_local_lag(value, keys, prev_name), schema).checkpoint(eager=True)
     last_row = F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value)), F.col(LOCAL))
-    lasts = ranged.groupBy(PART).agg(last_row.alias("_lf_last"))
+    lasts = lagged.groupBy(PART).agg(last_row.alias("_lf_last"))
     bounds = lasts.select(PART, F.lag("_lf_last").over(Window.orderBy(PART)).alias("_lf_before"))
     joined = lagged.join(F.broadcast(bounds), PART, "left")
     same_key = F.lit(True)

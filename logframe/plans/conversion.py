@@ -400,10 +400,10 @@ def parsed_extra_info(spark: SparkSession, root: str) -> DataFrame:
 
 def promoted_extra_info(spark: SparkSession, root: str) -> DataFrame:
     """``oid`` (text as written) and ``slot_id`` lifted from ``extra_info`` to top-level columns."""
-    from logframe.functions.nested import json_fields
+    from logframe.functions.nested import promote_json_fields
 
     df = scores(spark, root)
-    return df.select("trace_id", *json_fields("extra_info", "oid string, slot_id bigint", ["oid", "slot_id"]))
+    return promote_json_fields(df, "extra_info", "oid string, slot_id bigint", ["oid", "slot_id"], keep=["trace_id"])
 
 
 _OBJECT = "json_valid(extra_info) AND json_type(extra_info) = 'OBJECT'"

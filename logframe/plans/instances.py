@@ -27,13 +27,14 @@ def positive_instances_of(df: DataFrame, label_table: DataFrame, keys=INSTANCE_K
     """Newest positive row per key, labelled 1, for keys present in ``label_table``.
 
     The positive filter comes first, so a newer negative row never hides an
-    older positive one. The newest row is picked by ``max_by``, a partial
-    aggregate, and the label keys are deduplicated map-side before the semi
-    join, so neither a hot key nor repeated labels multiply work or rows.
+    older positive one. Among positive rows only the time differs, so the
+    newest row is a hash ``max`` per key, reduced map-side; the label keys
+    are deduplicated map-side before the semi join, so neither a hot key nor
+    repeated labels multiply work or rows.
     """
-    positives = df.where(F.col(flag)).select(*keys, time_col, flag)
-    newest = latest_per_key(positives, keys, [F.col(time_col)])
-    return join_semi(newest, label_table, keys).withColumn("label", F.lit(1))
+    positives = df.where(F.col(flag)).groupBy(*keys).agg(F.max(time_col).alias(time_col))
+    confirmed = join_semi(positives, label_table, keys)
+    return confirmed.withColumn(flag, F.lit(True)).withColumn("label", F.lit(1))
 
 
 def positive_instances(spark: SparkSession, root: str) -> DataFrame:

@@ -214,8 +214,9 @@ def test_keyed_lag_matches_per_key_passes(spark):
     key = lambda r: (r[0] is not None, r[0] or 0, r[2] is not None, r[2] if r[2] is not None else 0, r[1])
     want = _brute_lag(rows, (0,), key, 3)
     assert _norm(got.collect()) == _norm(want)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    plan = got._jdf.queryExecution().executedPlan().toString().lower()
+    # Rows and per-partition table both come from the one checkpointed, range-sorted copy.
+    assert plan.count("scan existingrdd") >= 2 and "rangepartitioning" not in plan
 
 
 def test_positions_follow_the_global_order(spark):
