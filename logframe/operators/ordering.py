@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -81,6 +82,94 @@ def sort_with_position(
     return out.select(*cols, (F.col("_lf_offset") + F.col(LOCAL) + 1).alias(name))
 
 
+def _same_key_as_previous(batch, keys: Sequence[str], carry_keys: dict, started: bool) -> np.ndarray:
+    """Per row: does it have the same (NULL-safe) key as the row before it in the partition?"""
+    n = batch.num_rows
+    same = np.ones(n, dtype=bool)
+    for k in keys:
+        kc = batch.column(k)
+        pk = pa.concat_arrays([pa.array([carry_keys.get(k)], type=kc.type), kc.slice(0, n - 1)])
+        eq = pc.fill_null(pc.equal(kc, pk), False)
+        eq = pc.or_(eq, pc.and_(pc.is_null(kc), pc.is_null(pk)))
+        same &= np.asarray(eq.to_numpy(zero_copy_only=False), dtype=bool)
+    if not started:
+        same[0] = False
+    return same
+
+
+def _local_row_numbers(keys: Sequence[str], name: str):
+    """Arrow batch function: 1-based position of each row in its key run inside one sorted partition.
+
+    Also flags the rows of the partition's first key run, the only run that
+    can continue from the previous partition.
+    """
+
+    def run(batches):
+        started = False
+        carry_keys: dict = {}
+        carry_rn = 0
+        runs_before = 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            new_run = ~_same_key_as_previous(batch, keys, carry_keys, started)
+            run_id = runs_before + np.cumsum(new_run)
+            idx = np.arange(n)
+            start = np.maximum.accumulate(np.where(new_run, idx, -1))
+            rn = np.where(start >= 0, idx - start + 1, idx + 1 + carry_rn)
+            carry_rn, runs_before = int(rn[-1]), int(run_id[-1])
+            carry_keys = {k: batch.column(k)[n - 1].as_py() for k in keys}
+            started = True
+            yield batch.append_column(name, pa.array(rn, type=pa.int32())).append_column(
+                FIRST, pa.array(run_id == 1, type=pa.bool_())
+            )
+
+    return run
+
+
+def running_row_number(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], name: str = "rank", partitions: int | None = None
+) -> DataFrame:
+    """``row_number()`` per key in ``order_by`` order, without putting a hot key in one task.
+
+    Rows are range-partitioned on the key and the order (plus a sequence
+    number), so a key with a third of all rows spreads over many partitions.
+    Each partition numbers its key runs locally; a run that continues from
+    earlier partitions is shifted by the rows of its key there, taken from a
+    table with one row per partition (first key, last key, length of the last
+    run), whose size is bounded by the partition count.
+    """
+    keys = list(keys)
+    order = [F.col(k).asc_nulls_first() for k in keys] + list(order_by)
+    ranged = range_sorted(df, order, partitions)
+    schema = T.StructType(
+        ranged.schema.fields + [T.StructField(name, T.IntegerType(), False), T.StructField(FIRST, T.BooleanType(), False)]
+    )
+    checkpoint_root(df.sparkSession)
+    local = ranged.mapInArrow(_local_row_numbers(keys, name), schema).checkpoint(eager=True)
+    key = F.struct(*[F.col(k) for k in keys])
+    parts = local.groupBy(PART).agg(
+        F.min_by(key, F.col(LOCAL)).alias("_lf_first_key"),
+        F.max_by(key, F.col(LOCAL)).alias("_lf_last_key"),
+        F.max_by(F.col(name), F.col(LOCAL)).alias("_lf_last_run"),
+    )
+    through = F.sum("_lf_last_run").over(
+        Window.partitionBy("_lf_last_key").orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    runs = parts.withColumn("_lf_through", through)
+    before = F.lag(F.struct("_lf_last_key", "_lf_through")).over(Window.orderBy(PART))
+    offsets = runs.withColumn("_lf_before", before).select(
+        PART,
+        F.when(
+            F.col("_lf_before._lf_last_key").eqNullSafe(F.col("_lf_first_key")), F.col("_lf_before._lf_through")
+        ).otherwise(F.lit(0)).alias("_lf_offset"),
+    )
+    joined = local.join(F.broadcast(offsets), PART, "inner")
+    shifted = (F.col(name) + F.when(F.col(FIRST), F.col("_lf_offset")).otherwise(F.lit(0))).cast("int")
+    return joined.select(*df.columns, shifted.alias(name))
+
+
 def _local_lag(value: str, keys: Sequence[str], prev_name: str):
     """Arrow batch function: previous ``value`` inside one sorted partition.
 
@@ -98,14 +187,8 @@ def _local_lag(value: str, keys: Sequence[str], prev_name: str):
             vals = batch.column(value)
             prev = pa.concat_arrays([pa.array([carry_val], type=vals.type), vals.slice(0, n - 1)])
             if keys:
-                same = None
-                for k in keys:
-                    kc = batch.column(k)
-                    pk = pa.concat_arrays([pa.array([carry_keys.get(k)], type=kc.type), kc.slice(0, n - 1)])
-                    eq = pc.fill_null(pc.equal(kc, pk), False)
-                    eq = pc.or_(eq, pc.and_(pc.is_null(kc), pc.is_null(pk)))
-                    same = eq if same is None else pc.and_(same, eq)
-                prev = pc.if_else(same, prev, pa.nulls(n, vals.type))
+                same = _same_key_as_previous(batch, keys, carry_keys, started)
+                prev = pc.if_else(pa.array(same, type=pa.bool_()), prev, pa.nulls(n, vals.type))
             first = pa.array([not started] + [False] * (n - 1), type=pa.bool_())
             carry_val = vals[n - 1].as_py()
             carry_keys = {k: batch.column(k)[n - 1].as_py() for k in keys}

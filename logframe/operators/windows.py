@@ -30,16 +30,19 @@ def _join_back(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFram
     return left.join(right, cond, "inner").select("_lf_l.*", *[F.col(f"_lf_r.{c}") for c in extra])
 
 
-def number_rows(df: DataFrame, keys, order_by: Sequence, name: str = "rank") -> DataFrame:
+def number_rows(df: DataFrame, keys, order_by: Sequence, name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number rows 1..n per group in ``order_by`` order, no gaps, no shared numbers.
 
-    As in the original helper, a frame that already has ``name`` is returned
-    unchanged.
+    Built on a range partitioning of the key and order, so even a group with
+    a large share of all rows is numbered by many tasks (see
+    :func:`logframe.operators.ordering.running_row_number`). As in the
+    original helper, a frame that already has ``name`` is returned unchanged.
     """
     if name in df.columns:
         return df
-    w = Window.partitionBy(*_keys(keys)).orderBy(*order_by)
-    return df.withColumn(name, F.row_number().over(w))
+    from logframe.operators.ordering import running_row_number
+
+    return running_row_number(df, _keys(keys), list(order_by), name, partitions)
 
 
 def latest_per_key(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:

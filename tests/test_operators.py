@@ -229,3 +229,21 @@ def test_positions_follow_the_global_order(spark):
     want = sorted(rows, key=lambda r: (desc_nulls_last(r[0]), desc_nulls_last(r[1])))
     assert [p for p, _, _ in got] == list(range(1, len(rows) + 1))
     assert [(a, b) for _, a, b in got] == want
+
+
+def test_row_numbers_with_a_hot_key_spread_over_partitions(spark):
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(20), rnd.choice([None, "x", "y"])) for _ in range(600)]
+    rows += rows[:30]
+    df = spark.createDataFrame(rows, "k string, t bigint, x string")
+    order = [F.col("t").desc(), F.col("x").asc_nulls_first()]
+    got = number_rows(df, ["k"], order, "rn", partitions=9).collect()
+    by_key = {}
+    for r in got:
+        by_key.setdefault(r.k, []).append((r.rn, r.t, r.x))
+    for k, numbered in by_key.items():
+        numbered.sort()
+        assert [rn for rn, _, _ in numbered] == list(range(1, len(numbered) + 1))
+        keys = [(-t, x is not None, x or "") for _, t, x in numbered]
+        assert keys == sorted(keys)
+    assert Counter((r.k, r.t, r.x) for r in got) == Counter(rows)
