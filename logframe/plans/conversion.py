@@ -424,3 +424,34 @@ FROM conversion_scores
 PROMOTED_EXTRA_INFO_SQL = f"""
 SELECT trace_id, {_OID_SQL} AS oid, {_SLOT_SQL} AS slot_id FROM conversion_scores
 """
+
+
+def arm_pcvr_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th score percentiles per experiment arm (first token holding the marker)."""
+    armed = scores(spark, root).select(first_tag_containing("ppsABTag").alias("ab_version"), "pcvr")
+    return approx_quantiles(armed, "ab_version", "pcvr", (0.5, 0.9, 0.99), 10000, ["p50", "p90", "p99"])
+
+
+def slot_score_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per ad slot named in ``extra_info`` and effect type: rows, scored rows and mean score.
+
+    The slot comes from parsing ``extra_info`` once; rows whose JSON is
+    missing, malformed or has no ``slot_id`` form the NULL slot. NaN scores
+    count as rows but not as scored rows.
+    """
+    from logframe.functions.nested import promote_json_fields
+
+    df = promote_json_fields(scores(spark, root), "extra_info", "slot_id bigint", ["slot_id"], keep=["effect_type", "pcvr"])
+    pcvr = F.col("pcvr")
+    scored = F.when(~F.isnan(pcvr), pcvr)
+    return df.groupBy("slot_id", "effect_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(scored).alias("scored_rows"), F.avg(scored).alias("mean_pcvr")
+    )
+
+
+SLOT_SCORE_SUMMARY_SQL = f"""
+SELECT {_SLOT_SQL} AS slot_id, effect_type, count(*)::BIGINT AS rows,
+       count(CASE WHEN NOT isnan(pcvr) THEN pcvr END)::BIGINT AS scored_rows,
+       avg(CASE WHEN NOT isnan(pcvr) THEN pcvr END) AS mean_pcvr
+FROM conversion_scores GROUP BY 1, 2
+"""

@@ -178,3 +178,25 @@ FROM instances
 POSITIVE_INSTANCES_DAILY_MERGE_SQL = """
 SELECT req_id, item_id, max(time) AS time, 1 AS label FROM instances WHERE is_positive GROUP BY 1, 2
 """
+
+
+def positive_instance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per key with a positive row: first and last positive time, positive rows and days with one.
+
+    Shows how a key's label accumulates across arrival days; one partial
+    aggregate, so a hot key is reduced map-side.
+    """
+    positives = instances(spark, root).where(F.col("is_positive"))
+    return positives.groupBy(*INSTANCE_KEY).agg(
+        F.min("time").alias("first_positive_time"),
+        F.max("time").alias("last_positive_time"),
+        F.count(F.lit(1)).alias("positive_rows"),
+        F.count_distinct("dt").alias("positive_days"),
+    )
+
+
+POSITIVE_INSTANCE_HISTORY_SQL = """
+SELECT req_id, item_id, min(time) AS first_positive_time, max(time) AS last_positive_time,
+       count(*)::BIGINT AS positive_rows, count(DISTINCT dt)::BIGINT AS positive_days
+FROM instances WHERE is_positive GROUP BY 1, 2
+"""

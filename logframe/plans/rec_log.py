@@ -151,3 +151,28 @@ SELECT req.reqId AS req_id FROM rec_log WHERE contains(req.reqId, 'fe')
 """
 
 REC_LOG_ROWS_SQL = "SELECT * FROM rec_log"
+
+
+def scene_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per scene and arrival day: usable requests, distinct users and returned items (flattened rows)."""
+    rec = read_table(spark, root, "rec_log")
+    kept = rec.where(rec_log_guard()).select(
+        F.col("req.scene").alias("scene"), "dt", F.col("req.reqId").alias("req_id"),
+        F.col("req.user.uid").alias("user_id"), F.size("rsp.value.data").alias("_lf_items"),
+    )
+    return kept.groupBy("scene", "dt").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("req_id").alias("requests"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum("_lf_items").alias("items"),
+    )
+
+
+SCENE_DAILY_REACH_SQL = """
+SELECT req.scene AS scene, dt, count(*)::BIGINT AS records, count(DISTINCT req.reqId)::BIGINT AS requests,
+       count(DISTINCT req."user".uid)::BIGINT AS users, sum(len(rsp.value.data))::BIGINT AS items
+FROM rec_log
+WHERE rsp.value IS NOT NULL AND rsp.value.data IS NOT NULL AND rsp.value.meta IS NOT NULL
+  AND req.rec IS NOT NULL AND req.rec.extra IS NOT NULL AND req.reqId IS NOT NULL
+GROUP BY 1, 2
+"""
