@@ -20,19 +20,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logframe.operators.partition_steps import FIRST, local_lag, local_row_numbers
 from logframe.sources.workspace import checkpoint_root
 
 SEQ = "_lf_seq"
 PART = "_lf_part"
 LOCAL = "_lf_local"
-FIRST = "_lf_first"
 
 
 def top_k(df: DataFrame, order_by: Sequence, k: int = 50) -> DataFrame:
@@ -45,24 +42,20 @@ def limit_rows(df: DataFrame, n: int = 100) -> DataFrame:
     return df.limit(n)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def range_sorted(df: DataFrame, order_by: Sequence[Column], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort on ``order_by`` plus a sequence number; add partition and local index.
 
     The sequence number comes from the scan, so it is the same when a lost
     task is recomputed; it makes the sort key unique, which keeps the order
     inside a partition reproducible and lets the range partitioner split a
-    run of equal keys. The partition count is fixed, so adaptive execution
-    never merges partitions differently for two readers of the same shuffle.
+    run of equal keys. Without ``partitions`` adaptive execution sizes the
+    ranges from the measured shuffle (merging neighbours keeps the order);
+    callers checkpoint the result, so every later reader sees one partitioning.
     """
     order = list(order_by) + [F.col(SEQ).asc()]
-    n = _partitions(df, partitions)
-    ranged = df.withColumn(SEQ, F.monotonically_increasing_id()).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    keyed = df.withColumn(SEQ, F.monotonically_increasing_id())
+    ranged = keyed.repartitionByRange(partitions, *order) if partitions else keyed.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     part = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     return ranged.withColumn(PART, part).withColumn(LOCAL, local)
@@ -82,52 +75,6 @@ def sort_with_position(
     return out.select(*cols, (F.col("_lf_offset") + F.col(LOCAL) + 1).alias(name))
 
 
-def _same_key_as_previous(batch, keys: Sequence[str], carry_keys: dict, started: bool) -> np.ndarray:
-    """Per row: does it have the same (NULL-safe) key as the row before it in the partition?"""
-    n = batch.num_rows
-    same = np.ones(n, dtype=bool)
-    for k in keys:
-        kc = batch.column(k)
-        pk = pa.concat_arrays([pa.array([carry_keys.get(k)], type=kc.type), kc.slice(0, n - 1)])
-        eq = pc.fill_null(pc.equal(kc, pk), False)
-        eq = pc.or_(eq, pc.and_(pc.is_null(kc), pc.is_null(pk)))
-        same &= np.asarray(eq.to_numpy(zero_copy_only=False), dtype=bool)
-    if not started:
-        same[0] = False
-    return same
-
-
-def _local_row_numbers(keys: Sequence[str], name: str):
-    """Arrow batch function: 1-based position of each row in its key run inside one sorted partition.
-
-    Also flags the rows of the partition's first key run, the only run that
-    can continue from the previous partition.
-    """
-
-    def run(batches):
-        started = False
-        carry_keys: dict = {}
-        carry_rn = 0
-        runs_before = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            new_run = ~_same_key_as_previous(batch, keys, carry_keys, started)
-            run_id = runs_before + np.cumsum(new_run)
-            idx = np.arange(n)
-            start = np.maximum.accumulate(np.where(new_run, idx, -1))
-            rn = np.where(start >= 0, idx - start + 1, idx + 1 + carry_rn)
-            carry_rn, runs_before = int(rn[-1]), int(run_id[-1])
-            carry_keys = {k: batch.column(k)[n - 1].as_py() for k in keys}
-            started = True
-            yield batch.append_column(name, pa.array(rn, type=pa.int32())).append_column(
-                FIRST, pa.array(run_id == 1, type=pa.bool_())
-            )
-
-    return run
-
-
 def running_row_number(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], name: str = "rank", partitions: int | None = None
 ) -> DataFrame:
@@ -147,7 +94,7 @@ def running_row_number(
         ranged.schema.fields + [T.StructField(name, T.IntegerType(), False), T.StructField(FIRST, T.BooleanType(), False)]
     )
     checkpoint_root(df.sparkSession)
-    local = ranged.mapInArrow(_local_row_numbers(keys, name), schema).checkpoint(eager=True)
+    local = ranged.mapInArrow(local_row_numbers(keys, name), schema).checkpoint(eager=True)
     key = F.struct(*[F.col(k) for k in keys])
     parts = local.groupBy(PART).agg(
         F.min_by(key, F.col(LOCAL)).alias("_lf_first_key"),
@@ -170,34 +117,6 @@ def running_row_number(
     return joined.select(*df.columns, shifted.alias(name))
 
 
-def _local_lag(value: str, keys: Sequence[str], prev_name: str):
-    """Arrow batch function: previous ``value`` inside one sorted partition.
-
-    Arrow keeps NULL and NaN apart, which pandas would not.
-    """
-
-    def run(batches):
-        started = False
-        carry_val = None
-        carry_keys: dict = {}
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            vals = batch.column(value)
-            prev = pa.concat_arrays([pa.array([carry_val], type=vals.type), vals.slice(0, n - 1)])
-            if keys:
-                same = _same_key_as_previous(batch, keys, carry_keys, started)
-                prev = pc.if_else(pa.array(same, type=pa.bool_()), prev, pa.nulls(n, vals.type))
-            first = pa.array([not started] + [False] * (n - 1), type=pa.bool_())
-            carry_val = vals[n - 1].as_py()
-            carry_keys = {k: batch.column(k)[n - 1].as_py() for k in keys}
-            started = True
-            yield batch.append_column(prev_name, prev).append_column(FIRST, first)
-
-    return run
-
-
 def lag_diff(
     df: DataFrame,
     value: str,
@@ -221,7 +140,7 @@ def lag_diff(
         ranged.schema.fields + [T.StructField(prev_name, value_type, True), T.StructField(FIRST, T.BooleanType(), False)]
     )
     checkpoint_root(df.sparkSession)
-    lagged = ranged.mapInArrow(_local_lag(value, keys, prev_name), schema).checkpoint(eager=True)
+    lagged = ranged.mapInArrow(local_lag(value, keys, prev_name), schema).checkpoint(eager=True)
     last_row = F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value)), F.col(LOCAL))
     lasts = lagged.groupBy(PART).agg(last_row.alias("_lf_last"))
     bounds = lasts.select(PART, F.lag("_lf_last").over(Window.orderBy(PART)).alias("_lf_before"))
