@@ -107,8 +107,11 @@ def merge_positive_day(
     The snapshot of ``previous_day`` (if any) is unioned with the day's
     positive rows and each key keeps its greatest time, so a key is replaced
     only by a newer row and rerunning a day rewrites the same snapshot.
+    ``day_rows`` may hold raw instance rows or rows already reduced per key.
     """
-    positives = day_rows.where(F.col("is_positive")).select(*INSTANCE_KEY, "time")
+    if "is_positive" in day_rows.columns:
+        day_rows = day_rows.where(F.col("is_positive"))
+    positives = day_rows.select(*INSTANCE_KEY, "time")
     merged = positives
     if previous_day is not None:
         before = spark.read.schema("req_id string, item_id bigint, time bigint").parquet(f"{state_root}/day={previous_day}")
@@ -120,20 +123,27 @@ def merge_positive_day(
 def positive_instances_daily_merge(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """Merge each day's positives, in day order, into daily snapshots of the keyed table.
 
-    Each snapshot is a written table, which cuts the lineage between days. The
-    day list is the distinct ``dt`` values (one small row per day). Returns
-    the last snapshot with ``label = 1``.
+    The positives are first reduced to the newest time per (day, key) in one
+    scan with a map-side partial aggregate and written partitioned by day, so
+    each day's upsert reads only that day's reduced rows. Each snapshot is a
+    written table, which cuts the lineage between days. The day list (one
+    small row per day) comes from those day folders. Returns the last
+    snapshot with ``label = 1``.
     """
     state_root = state_root or run_folder(spark, "positive_instance_state")
-    rows = instances(spark, root)
-    days = [r[0] for r in rows.select("dt").distinct().orderBy("dt").collect()]
+    staged = f"{state_root}/positives_by_day"
+    rows = instances(spark, root).where(F.col("is_positive"))
+    per_day = rows.groupBy("dt", *INSTANCE_KEY).agg(F.max("time").alias("time"))
+    per_day.write.mode("overwrite").partitionBy("dt").parquet(staged)
+    by_day = spark.read.schema("req_id string, item_id bigint, time bigint, dt string").parquet(staged)
+    days = [r[0] for r in by_day.select("dt").distinct().orderBy("dt").collect()]
     previous = None
     for day in days:
-        merge_positive_day(spark, rows.where(F.col("dt") == day), state_root, day, previous)
+        merge_positive_day(spark, by_day.where(F.col("dt") == day), f"{state_root}/state", day, previous)
         previous = day
     if previous is None:
         return spark.createDataFrame([], "req_id string, item_id bigint, time bigint, label int")
-    final = spark.read.schema("req_id string, item_id bigint, time bigint").parquet(f"{state_root}/day={previous}")
+    final = spark.read.schema("req_id string, item_id bigint, time bigint").parquet(f"{state_root}/state/day={previous}")
     return final.withColumn("label", F.lit(1))
 
 
