@@ -35,8 +35,8 @@ def number_rows(df: DataFrame, keys, order_by: Sequence, name: str = "rank", par
 
     Built on a range partitioning of the key and order, so even a group with
     a large share of all rows is numbered by many tasks (see
-    :func:`logframe.operators.ordering.running_row_number`). As in the
-    original helper, a frame that already has ``name`` is returned unchanged.
+    :func:`logframe.operators.ordering.running_row_number`). A frame that
+    already has ``name`` is returned unchanged, so numbering twice is harmless.
     """
     if name in df.columns:
         return df
