@@ -110,3 +110,11 @@ def test_daily_flatten_loop_touches_only_its_days(spark, data_root, scratch):
     assert first == again
     assert {r[0] for r in first} == {"20260503", "20260504", "20260505", "20260506"}
     assert os.path.isdir(f"{out}/day=20260501")
+
+
+def test_json_round_trip_keeps_microseconds(spark, data_root, scratch):
+    events = spark.read.parquet(f"{data_root}/sf0.01/events.parquet")
+    assert dict(events.dtypes)["ts"] == "timestamp_ntz"
+    sink_json(events, f"{scratch}/events", partitions=4)
+    back = scan_json(spark, f"{scratch}/events", events.schema)
+    assert rows_of(back) == rows_of(events)
