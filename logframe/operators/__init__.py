@@ -14,6 +14,7 @@ from logframe.operators.aggregates import (
     pivot_first,
     threshold_ratios,
 )
+from logframe.operators.columns import cast_columns
 from logframe.operators.calendar import backfill_days, daily_spine, day_spine, hourly_spine, target_days
 from logframe.operators.filters import (
     drop_missing,

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from logframe.operators import (
+    cast_columns,
     explode_array,
     explode_map,
     group_collect_list,
@@ -247,3 +248,11 @@ def test_row_numbers_with_a_hot_key_spread_over_partitions(spark):
         keys = [(-t, x is not None, x or "") for _, t, x in numbered]
         assert keys == sorted(keys)
     assert Counter((r.k, r.t, r.x) for r in got) == Counter(rows)
+
+
+def test_cast_columns_gives_null_instead_of_failing(spark):
+    from pyspark.sql.types import LongType
+
+    df = spark.createDataFrame([("7.9", "1"), ("12", "x"), (None, "2")], "a string, b string")
+    out = cast_columns(df, {"a": "bigint", "b": LongType()}).collect()
+    assert [(r.a, r.b) for r in out] == [(None, 1), (12, None), (None, 2)]

@@ -118,3 +118,16 @@ def test_json_round_trip_keeps_microseconds(spark, data_root, scratch):
     sink_json(events, f"{scratch}/events", partitions=4)
     back = scan_json(spark, f"{scratch}/events", events.schema)
     assert rows_of(back) == rows_of(events)
+
+
+def test_day_partitioned_tables_are_pruned(spark, data_root, scratch):
+    """Stored as dt= folders, day-scoped jobs read only their days."""
+    root = f"{scratch}/by_day"
+    for name in ("conversion_scores", "ad_log_lines"):
+        read_table(spark, f"{data_root}/odd", name).write.partitionBy("dt").parquet(f"{root}/{name}.parquet")
+    lines = read_table(spark, root, "ad_log_lines").where(F.col("dt").between("20260503", "20260506"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "20260503" in plan
+    got = rows_of(conversion.backfill_daily_counts(spark, root, out=f"{scratch}/counts"))
+    want = rows_of(conversion.backfill_daily_counts(spark, f"{data_root}/odd", out=f"{scratch}/counts2"))
+    assert got == want and got
