@@ -20,6 +20,7 @@ WATCHED_TASKS = (3666, 3888, 4999, 5893)
 
 
 def exposures(spark: SparkSession, root: str) -> DataFrame:
+    """The content-exposure table."""
     return read_table(spark, root, "content_exposure")
 
 

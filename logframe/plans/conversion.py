@@ -48,6 +48,7 @@ EFFECT_WEIGHTS = (("activate", 1.0), ("register", 0.5), ("pay", 3.0), ("retain_1
 
 
 def scores(spark: SparkSession, root: str) -> DataFrame:
+    """The conversion-score table."""
     return read_table(spark, root, "conversion_scores")
 
 

@@ -16,10 +16,12 @@ INSTANCE_KEY = ["req_id", "item_id"]
 
 
 def instances(spark: SparkSession, root: str) -> DataFrame:
+    """The training-instance table."""
     return read_table(spark, root, "instances")
 
 
 def labels(spark: SparkSession, root: str) -> DataFrame:
+    """The positive-label table."""
     return read_table(spark, root, "positive_labels")
 
 

@@ -18,6 +18,7 @@ TOP_N = 100
 
 
 def placements(spark: SparkSession, root: str) -> DataFrame:
+    """The placement-count table."""
     return read_table(spark, root, "placement_stats")
 
 
