@@ -71,8 +71,7 @@ def sort_with_position(
     before = F.sum("_lf_n").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(PART, F.coalesce(before, F.lit(0)).alias("_lf_offset"))
     out = ranged.join(F.broadcast(offsets), PART, "inner")
-    cols = [c for c in df.columns]
-    return out.select(*cols, (F.col("_lf_offset") + F.col(LOCAL) + 1).alias(name))
+    return out.select(*df.columns, (F.col("_lf_offset") + F.col(LOCAL) + 1).alias(name))
 
 
 def running_row_number(
