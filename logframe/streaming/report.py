@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logframe.operators.aggregates import DEFAULT_THRESHOLDS, below_counts, ratio_name, ratios_from_counts
 from logframe.plans.conversion import huoshan_flag
@@ -37,7 +38,7 @@ def score_report_stream(
     thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> StreamingQuery:
     """Keep per-group counts of arriving conversion rows in checkpointed state.
 
     Groups are (Huoshan flag, effect type). Each micro-batch emits the groups
@@ -57,9 +58,10 @@ def score_report_stream(
         .foreachBatch(_write_updates(updates))
     )
     if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.start()
 
 
 def read_report(spark: SparkSession, updates: str, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
