@@ -256,3 +256,29 @@ def test_cast_columns_gives_null_instead_of_failing(spark):
     df = spark.createDataFrame([("7.9", "1"), ("12", "x"), (None, "2")], "a string, b string")
     out = cast_columns(df, {"a": "bigint", "b": LongType()}).collect()
     assert [(r.a, r.b) for r in out] == [(None, 1), (12, None), (None, 2)]
+
+
+def test_json_schema_inference_on_built_rows(spark):
+    from logframe.operators import infer_json_fields
+
+    # Made-up JSON texts for the test, including malformed and non-object ones.
+    texts = [
+        '{"a": 1, "b": "x", "n": {"p": 1, "q": null}, "flag": true, "list": [1, 2]}',
+        '{"a": 2.5, "n": {"p": 2, "r": "z"}, "gone": null, "big": 12345678901234567890}',
+        '{"b": 7}',
+        '[{"a": 1}]',
+        '"text"',
+        '{"a": 1, "b"',
+        None,
+        "{}",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = {r.field: r.type for r in infer_json_fields(df, "s").collect()}
+    assert got == {
+        "a": "double",
+        "b": "string",
+        "n": "struct<p:bigint,r:string>",
+        "flag": "boolean",
+        "list": "array<bigint>",
+        "big": "decimal(20,0)",
+    }
