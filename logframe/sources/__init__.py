@@ -10,6 +10,7 @@ from logframe.sources.files import (
     scan_parquet,
     scan_text,
     sink_json,
+    spread_input,
     write_day_partitions,
 )
 from logframe.sources.tables import SCHEMAS, read_table, table_path
@@ -29,6 +30,7 @@ __all__ = [
     "scan_parquet",
     "scan_text",
     "sink_json",
+    "spread_input",
     "table_path",
     "write_day_partitions",
 ]
