@@ -388,8 +388,9 @@ EXTRA_INFO_SCHEMA = "oid string, slot_id bigint, bid double"
 def extra_info_fields(spark: SparkSession, root: str) -> DataFrame:
     """Merged schema of ``extra_info`` over all rows, one row per top-level field."""
     from logframe.operators.json_schema import infer_json_fields
+    from logframe.sources.files import spread_input
 
-    return infer_json_fields(scores(spark, root), "extra_info")
+    return infer_json_fields(spread_input(scores(spark, root).select("extra_info")), "extra_info")
 
 
 def parsed_extra_info(spark: SparkSession, root: str) -> DataFrame:
@@ -441,8 +442,10 @@ def slot_score_summary(spark: SparkSession, root: str) -> DataFrame:
     count as rows but not as scored rows.
     """
     from logframe.functions.nested import promote_json_fields
+    from logframe.sources.files import spread_input
 
-    df = promote_json_fields(scores(spark, root), "extra_info", "slot_id bigint", ["slot_id"], keep=["effect_type", "pcvr"])
+    rows = spread_input(scores(spark, root).select("extra_info", "effect_type", "pcvr"))
+    df = promote_json_fields(rows, "extra_info", "slot_id bigint", ["slot_id"], keep=["effect_type", "pcvr"])
     pcvr = F.col("pcvr")
     scored = F.when(~F.isnan(pcvr), pcvr)
     return df.groupBy("slot_id", "effect_type").agg(
