@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.sources.files import write_day_partitions
+from logframe.sources.files import replace_day_folders
 
 DAY_FORMAT = "%Y%m%d"
 
@@ -93,11 +93,10 @@ def backfill_days(
     """Recompute the target days and replace just their partitions under ``path``.
 
     ``transform`` receives the rows of the target days and must keep a column
-    ``out_day``. Other day folders are left as they are, and a rerun writes
-    the same files again. A target day that now yields no rows is not written,
-    so an old folder for it would stay. Returns the target days.
+    ``out_day``. Each target day's folder is replaced, also by an empty one
+    when the day now yields no rows; other day folders are left as they are,
+    and a rerun writes the same rows again. Returns the target days.
     """
     chosen = target_days(as_of, lag_days, days)
-    out = transform(df.where(F.col(day_col).isin(chosen)))
-    write_day_partitions(out, path, out_day)
+    replace_day_folders(path, chosen, lambda d: transform(df.where(F.col(day_col) == d)).drop(out_day), out_day)
     return chosen

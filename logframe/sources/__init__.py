@@ -4,6 +4,7 @@ from logframe.sources.files import (
     day_glob,
     inline_table,
     repartition_rows,
+    replace_day_folders,
     scan_days,
     scan_json,
     scan_orc,
@@ -23,6 +24,7 @@ __all__ = [
     "inline_table",
     "read_table",
     "repartition_rows",
+    "replace_day_folders",
     "run_folder",
     "scan_days",
     "scan_json",

@@ -131,3 +131,15 @@ def test_day_partitioned_tables_are_pruned(spark, data_root, scratch):
     got = rows_of(conversion.backfill_daily_counts(spark, root, out=f"{scratch}/counts"))
     want = rows_of(conversion.backfill_daily_counts(spark, f"{data_root}/odd", out=f"{scratch}/counts2"))
     assert got == want and got
+
+
+def test_backfill_empties_a_target_day_without_rows(spark, scratch):
+    out = f"{scratch}/counts"
+    stale = spark.createDataFrame([("pay", 999, "20260511"), ("pay", 7, "20260510")], "effect_type string, cnt bigint, day string")
+    stale.write.partitionBy("day").parquet(out)
+    nothing = spark.createDataFrame([("pay", "20260509")], "effect_type string, dt string")
+    from logframe.plans import conversion as conv
+
+    backfill_days(nothing, "dt", conv.daily_effect_counts, out, "20260514")
+    back = spark.read.schema("effect_type string, cnt bigint, day string").parquet(out)
+    assert [(r.effect_type, r.cnt, r.day) for r in back.collect()] == [("pay", 7, "20260510")]
