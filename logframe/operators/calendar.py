@@ -74,6 +74,12 @@ def hourly_spine(
     )
 
 
+def days_between(start: str, end: str) -> list[str]:
+    """The ``yyyyMMdd`` days from ``start`` to ``end`` inclusive; empty if reversed."""
+    first, last = parse_day(start), parse_day(end)
+    return [(first + _dt.timedelta(days=i)).strftime(DAY_FORMAT) for i in range((last - first).days + 1)]
+
+
 def target_days(as_of: str, lag_days: int = 3, days: int = 1) -> list[str]:
     """The ``days`` calendar days ending at ``as_of - lag_days`` (no wall clock involved)."""
     last = parse_day(as_of) - _dt.timedelta(days=lag_days)
