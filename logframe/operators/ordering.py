@@ -127,9 +127,11 @@ def lag_diff(
 ) -> DataFrame:
     """Previous ``value`` along ``order_by`` (within ``keys`` if given) and the difference to it.
 
-    ``diff`` is 0 when either side is NULL; NaN on either side gives NaN.
-    Rows are range-partitioned on ``keys + order_by``, so neither one global
-    order nor one hot key ends up in a single task.
+    ``diff`` is 0 when either side is NULL (also against NaN); otherwise NaN
+    on either side gives NaN. Rows are range-partitioned on ``keys +
+    order_by``, so neither one global order nor one hot key ends up in a
+    single task. Every column passes through the per-partition Arrow step, so
+    project ``df`` to the columns needed first.
     """
     keys = list(keys)
     order = [F.col(k).asc_nulls_first() for k in keys] + list(order_by)
