@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from logframe.operators.aggregates import DEFAULT_THRESHOLDS, below_counts, ratio_name, ratios_from_counts
@@ -68,7 +69,11 @@ def read_report(spark: SparkSession, updates: str, thresholds: Sequence[float] =
     """The current report: for each group its counts from the newest batch, as rounded ratios."""
     counts = [ratio_name(t, "below_") for t in thresholds] + ["total_cnt"]
     schema = "is_huoshan boolean, effect_type string, " + ", ".join(f"{c} bigint" for c in counts) + f", {BATCH} bigint"
-    log = spark.read.schema(schema).option("basePath", updates).parquet(updates)
+    try:
+        log = spark.read.schema(schema).option("basePath", updates).parquet(updates)
+    except AnalysisException:
+        # No batch has been written yet: the report has no groups.
+        log = spark.createDataFrame([], schema)
     newest = log.groupBy(*REPORT_KEYS).agg(F.max_by(F.struct(*counts), F.col(BATCH)).alias("_lf_c"))
     flat = newest.select(*REPORT_KEYS, *[F.col("_lf_c").getField(c).alias(c) for c in counts])
     return flat.select(*REPORT_KEYS, *ratios_from_counts(thresholds, "total_cnt", 4), "total_cnt")
