@@ -29,7 +29,7 @@ from logframe.operators.filters import (
     matching_values,
 )
 from logframe.operators.joins import join_anti, join_inner, join_lookup, join_multi_key, join_semi
-from logframe.operators.json_schema import infer_json_fields
+from logframe.operators.json_schema import infer_json_fields, infer_json_schema
 from logframe.operators.ordering import lag_diff, limit_rows, sort_with_position, top_k
 from logframe.operators.reshape import explode_array, explode_map
 from logframe.operators.windows import (

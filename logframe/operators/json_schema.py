@@ -61,3 +61,13 @@ def infer_json_fields(df: DataFrame, col) -> DataFrame:
     merged = entries.groupBy("field").agg(F.schema_of_variant_agg(F.col("_lf_value")).alias("_lf_t"))
     typed = merged.select("field", variant_type_to_column_type(F.col("_lf_t")).alias("type"))
     return typed.where(~F.col("type").isin("VOID", "struct<>"))
+
+
+def infer_json_schema(df: DataFrame, col) -> str:
+    """The merged schema of a JSON text column as a DDL string, ready for ``from_json``.
+
+    Runs :func:`infer_json_fields` and brings back one short row per
+    top-level field (bounded by the number of distinct keys, not by the data).
+    """
+    fields = sorted((r.field, r.type) for r in infer_json_fields(df, col).collect())
+    return ", ".join(f"`{name.replace('`', '``')}` {dtype}" for name, dtype in fields)

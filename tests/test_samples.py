@@ -11,6 +11,7 @@ from logframe.operators import (
     filter_columns_differ,
     filter_integer_strings,
     infer_json_fields,
+    infer_json_schema,
     lag_diff,
 )
 from logframe.plans.profiles import slot_coverage_of
@@ -48,7 +49,8 @@ def test_nested_object_and_json_strings(spark):
     texts = spark.createDataFrame([(a, json.dumps({"oid": o, "slot_id": s})) for a, o, s in OIDS], "aid bigint, obj1 string")
     schema = {r.field: r.type for r in infer_json_fields(texts, "obj1").collect()}
     assert schema == {"oid": "string", "slot_id": "bigint"}
-    ddl = ", ".join(f"{k} {v}" for k, v in sorted(schema.items()))
+    ddl = infer_json_schema(texts, "obj1")
+    assert ddl == "`oid` string, `slot_id` bigint"
     parsed = texts.select(parse_json("obj1", ddl).alias("o")).select("o.oid", "o.slot_id").collect()
     assert [(r.oid, r.slot_id) for r in parsed] == [(o, s) for _, o, s in OIDS]
 
