@@ -74,6 +74,12 @@ def ab_arm_score_report(spark: SparkSession, root: str) -> DataFrame:
     return score_report(armed, ["ab_version", "effect_type"])
 
 
+def ab_arm_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """Score distribution per arrival day, experiment arm and effect type, to follow arms day by day."""
+    armed = scores(spark, root).select("dt", first_tag_containing("ppsABTag").alias("ab_version"), "effect_type", "pcvr")
+    return score_report(armed, ["dt", "ab_version", "effect_type"])
+
+
 def pay_rows_above(spark: SparkSession, root: str) -> DataFrame:
     """Rows matching the SQL predicate ``effect_type = 'pay' AND pcvr > 0.05``."""
     return filter_sql(scores(spark, root), "effect_type = 'pay' AND pcvr > 0.05")
@@ -269,6 +275,16 @@ FROM conversion_scores
 GROUP BY 1, 2
 """
 
+AB_ARM_DAILY_REPORT_SQL = f"""
+SELECT dt,
+       coalesce(list_filter(string_split(ppsABTag, '#'), lambda x: contains(x, 'perfmThr_'))[1], '') AS ab_version,
+       effect_type,
+       {_RATIOS_SQL},
+       count(*)::BIGINT AS total_cnt
+FROM conversion_scores
+GROUP BY 1, 2, 3
+"""
+
 PAY_ROWS_ABOVE_SQL = "SELECT * FROM conversion_scores WHERE effect_type = 'pay' AND pcvr > 0.05"
 LAKE_ARM_ROWS_SQL = "SELECT * FROM conversion_scores WHERE ppsABTag LIKE '%perfmThr_Lake%'"
 SCORED_ROWS_SQL = "SELECT * FROM conversion_scores WHERE pcvr IS NOT NULL"
