@@ -25,14 +25,17 @@ def _context(spark: SparkSession):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder if unset."""
+    """The session's checkpoint folder, set to a new local folder if unset.
+
+    ``spark.checkpoint.dir`` cannot be changed on a running session, so an
+    unset folder is given to the SparkContext, where later calls find it.
+    """
     sc = _context(spark)
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="logframe-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
