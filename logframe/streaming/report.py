@@ -39,6 +39,7 @@ def score_report_stream(
     thresholds: Sequence[float] = DEFAULT_THRESHOLDS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
     """Keep per-group counts of arriving conversion rows in checkpointed state.
 
@@ -47,7 +48,14 @@ def score_report_stream(
     id; :func:`read_report` turns the newest counts per group into ratios.
     The state store and the batch-id partitions make a restart neither lose
     nor double-count rows.
+
+    The state holds one row per group, however much data arrives, so it is
+    kept in ``state_partitions`` partitions (fixed in the checkpoint at the
+    first start) rather than one per shuffle partition of the session. The
+    setting is made on a sibling session, leaving the caller's session alone.
     """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     reader = spark.readStream.schema(CONVERSION_SCORES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
