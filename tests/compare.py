@@ -76,8 +76,32 @@ def duck_rows(con, sql, map_cols=()):
     return out
 
 
+def close(x, y, rel=1e-7) -> bool:
+    """Equal values, floats within a relative tolerance (sums in another order differ in the last bits)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
 def diff(df, con, sql, map_cols=()):
-    """Rows only in Spark, rows only in DuckDB (empty when equal as multisets)."""
+    """Rows only in Spark, rows only in DuckDB (empty when equal as multisets).
+
+    Rows are first compared exactly (floats to 9 significant digits); rows
+    left over on both sides are then paired up when equal within a tolerance.
+    """
     a = Counter(spark_rows(df, map_cols))
     b = Counter(duck_rows(con, sql, map_cols))
-    return a - b, b - a
+    only_a, only_b = a - b, b - a
+    if only_a and only_b:
+        rest_b = list(only_b.elements())
+        unmatched = []
+        for row in only_a.elements():
+            hit = next((i for i, other in enumerate(rest_b) if close(row, other)), None)
+            if hit is None:
+                unmatched.append(row)
+            else:
+                rest_b.pop(hit)
+        only_a, only_b = Counter(unmatched), Counter(rest_b)
+    return only_a, only_b
