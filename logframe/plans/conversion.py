@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logframe.functions.nested import parse_json, promote_json_fields
 from logframe.functions.tags import (
     HUAWEI,
     HUOSHAN,
@@ -35,9 +36,10 @@ from logframe.operators.aggregates import (
 from logframe.operators.calendar import backfill_days, daily_spine, hourly_spine
 from logframe.operators.filters import filter_like, filter_null, filter_sql
 from logframe.operators.joins import join_lookup
+from logframe.operators.json_schema import infer_json_fields
 from logframe.operators.ordering import lag_diff, limit_rows
 from logframe.operators.windows import rank_label
-from logframe.sources.files import inline_table, repartition_rows, scan_json, sink_json
+from logframe.sources.files import inline_table, repartition_rows, scan_json, sink_json, spread_input
 from logframe.sources.tables import CONVERSION_SCORES_SCHEMA, read_table
 from logframe.sources.workspace import run_folder
 
@@ -403,23 +405,16 @@ EXTRA_INFO_SCHEMA = "oid string, slot_id bigint, bid double"
 
 def extra_info_fields(spark: SparkSession, root: str) -> DataFrame:
     """Merged schema of ``extra_info`` over all rows, one row per top-level field."""
-    from logframe.operators.json_schema import infer_json_fields
-    from logframe.sources.files import spread_input
-
     return infer_json_fields(spread_input(scores(spark, root).select("extra_info")), "extra_info")
 
 
 def parsed_extra_info(spark: SparkSession, root: str) -> DataFrame:
     """``extra_info`` parsed into ``struct<oid, slot_id, bid>`` with a given schema."""
-    from logframe.functions.nested import parse_json
-
     return scores(spark, root).select("trace_id", parse_json("extra_info", EXTRA_INFO_SCHEMA).alias("extra"))
 
 
 def promoted_extra_info(spark: SparkSession, root: str) -> DataFrame:
     """``oid`` (text as written) and ``slot_id`` lifted from ``extra_info`` to top-level columns."""
-    from logframe.functions.nested import promote_json_fields
-
     df = scores(spark, root)
     return promote_json_fields(df, "extra_info", "oid string, slot_id bigint", ["oid", "slot_id"], keep=["trace_id"])
 
@@ -457,9 +452,6 @@ def slot_score_summary(spark: SparkSession, root: str) -> DataFrame:
     missing, malformed or has no ``slot_id`` form the NULL slot. NaN scores
     count as rows but not as scored rows.
     """
-    from logframe.functions.nested import promote_json_fields
-    from logframe.sources.files import spread_input
-
     rows = spread_input(scores(spark, root).select("extra_info", "effect_type", "pcvr"))
     df = promote_json_fields(rows, "extra_info", "slot_id bigint", ["slot_id"], keep=["effect_type", "pcvr"])
     pcvr = F.col("pcvr")
