@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logframe.operators.partition_steps import FIRST, local_lag, local_row_numbers
+from logframe.operators.partition_steps import FIRST, LAST, local_lag, local_row_numbers
 from logframe.sources.workspace import checkpoint_root
 
 SEQ = "_lf_seq"
@@ -90,12 +90,19 @@ def running_row_number(
     order = [F.col(k).asc_nulls_first() for k in keys] + list(order_by)
     ranged = range_sorted(df, order, partitions)
     schema = T.StructType(
-        ranged.schema.fields + [T.StructField(name, T.IntegerType(), False), T.StructField(FIRST, T.BooleanType(), False)]
+        ranged.schema.fields
+        + [
+            T.StructField(name, T.IntegerType(), False),
+            T.StructField(FIRST, T.BooleanType(), False),
+            T.StructField(LAST, T.BooleanType(), False),
+        ]
     )
     checkpoint_root(df.sparkSession)
     local = ranged.mapInArrow(local_row_numbers(keys, name), schema).checkpoint(eager=True)
     key = F.struct(*[F.col(k) for k in keys])
-    parts = local.groupBy(PART).agg(
+    # Only each partition's first and last rows are needed for its boundary entry.
+    edges = local.where((F.col(LOCAL) == 0) | F.col(LAST))
+    parts = edges.groupBy(PART).agg(
         F.min_by(key, F.col(LOCAL)).alias("_lf_first_key"),
         F.max_by(key, F.col(LOCAL)).alias("_lf_last_key"),
         F.max_by(F.col(name), F.col(LOCAL)).alias("_lf_last_run"),
@@ -138,12 +145,16 @@ def lag_diff(
     ranged = range_sorted(df, order, partitions)
     value_type = ranged.schema[value].dataType
     schema = T.StructType(
-        ranged.schema.fields + [T.StructField(prev_name, value_type, True), T.StructField(FIRST, T.BooleanType(), False)]
+        ranged.schema.fields
+        + [
+            T.StructField(prev_name, value_type, True),
+            T.StructField(FIRST, T.BooleanType(), False),
+            T.StructField(LAST, T.BooleanType(), False),
+        ]
     )
     checkpoint_root(df.sparkSession)
     lagged = ranged.mapInArrow(local_lag(value, keys, prev_name), schema).checkpoint(eager=True)
-    last_row = F.max_by(F.struct(*[F.col(k) for k in keys], F.col(value)), F.col(LOCAL))
-    lasts = lagged.groupBy(PART).agg(last_row.alias("_lf_last"))
+    lasts = lagged.where(F.col(LAST)).select(PART, F.struct(*[F.col(k) for k in keys], F.col(value)).alias("_lf_last"))
     bounds = lasts.select(PART, F.lag("_lf_last").over(Window.orderBy(PART)).alias("_lf_before"))
     joined = lagged.join(F.broadcast(bounds), PART, "left")
     same_key = F.lit(True)

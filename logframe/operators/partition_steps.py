@@ -15,6 +15,22 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 FIRST = "_lf_first"
+LAST = "_lf_last_row"
+
+
+def _flag_last(batches):
+    """Yield batches with a column that is true only on the last row of the partition.
+
+    One batch is held back until the next one shows it was not the last.
+    """
+    pending = None
+    for batch in batches:
+        if pending is not None:
+            yield pending.append_column(LAST, pa.array([False] * pending.num_rows, type=pa.bool_()))
+        pending = batch
+    if pending is not None:
+        flags = [False] * (pending.num_rows - 1) + [True]
+        yield pending.append_column(LAST, pa.array(flags, type=pa.bool_()))
 
 
 def same_key_as_previous(batch, keys: Sequence[str], carry_keys: dict, started: bool) -> np.ndarray:
@@ -36,10 +52,10 @@ def local_row_numbers(keys: Sequence[str], name: str):
     """Arrow batch function: 1-based position of each row in its key run inside one sorted partition.
 
     Also flags the rows of the partition's first key run, the only run that
-    can continue from the previous partition.
+    can continue from the previous partition, and the partition's last row.
     """
 
-    def run(batches):
+    def numbered(batches):
         started = False
         carry_keys: dict = {}
         carry_rn = 0
@@ -60,16 +76,17 @@ def local_row_numbers(keys: Sequence[str], name: str):
                 FIRST, pa.array(run_id == 1, type=pa.bool_())
             )
 
-    return run
+    return lambda batches: _flag_last(numbered(batches))
 
 
 def local_lag(value: str, keys: Sequence[str], prev_name: str):
     """Arrow batch function: previous ``value`` inside one sorted partition.
 
-    Arrow keeps NULL and NaN apart, which pandas would not.
+    Arrow keeps NULL and NaN apart, which pandas would not. The partition's
+    first and last rows are flagged.
     """
 
-    def run(batches):
+    def lagged(batches):
         started = False
         carry_val = None
         carry_keys: dict = {}
@@ -88,7 +105,7 @@ def local_lag(value: str, keys: Sequence[str], prev_name: str):
             started = True
             yield batch.append_column(prev_name, prev).append_column(FIRST, first)
 
-    return run
+    return lambda batches: _flag_last(lagged(batches))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
