@@ -54,9 +54,13 @@ def score_report_stream(
     first start) rather than one per shuffle partition of the session. The
     setting is made on a sibling session, leaving the caller's session alone.
     """
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    reader = spark.readStream.schema(CONVERSION_SCORES_SCHEMA)
+    try:
+        stream_session = spark.newSession()
+        stream_session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    except Exception:
+        # Remote sessions have no sibling sessions; the state then follows the caller's setting.
+        stream_session = spark
+    reader = stream_session.readStream.schema(CONVERSION_SCORES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(landing).select(huoshan_flag().alias("is_huoshan"), "effect_type", "pcvr")
