@@ -10,6 +10,9 @@ The package is organised by the kind of thing a function returns:
   the job's result as a lazy DataFrame.
 * ``streaming``  -- the continuous forms of the log jobs.
 
+``logframe.session.local_session`` starts a local session configured the way
+the jobs expect, and ``python -m logframe`` lists and runs the jobs.
+
 Everything is built from Spark's own expressions so that Catalyst can push
 filters into scans, prune nested columns and keep work inside whole-stage
 code generation.
