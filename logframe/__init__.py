@@ -14,8 +14,9 @@ The package is organised by the kind of thing a function returns:
 the jobs expect, and ``python -m logframe`` lists and runs the jobs.
 
 Everything is built from Spark's own expressions so that Catalyst can push
-filters into scans, prune nested columns and keep work inside whole-stage
-code generation.
+filters into scans, prune nested columns and keep scans, filters and
+aggregates inside whole-stage code generation; Python runs only in two
+Arrow batch steps of the distributed lag and row numbering.
 """
 
 __version__ = "0.1.0"
