@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logframe.llm.bit_tables import bit_table, in_table
 from logframe.llm.frames import saved, texts
 from logframe.llm.words import plain_words, run_hashes, word_hashes
 
@@ -65,50 +66,31 @@ def _word_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _bit_table(values: DataFrame) -> np.ndarray:
-    """A table of ``2 ** TABLE_BITS`` bits with those of the column ``value`` set: 2 MB for any number of values."""
-    slot = F.shiftrightunsigned("value", 64 - TABLE_BITS)
-    rows = (
-        values.groupBy(F.shiftright(slot, 6).cast("int").alias("at"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(value, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[rows["at"].to_numpy(int)] = rows["bits"].to_numpy(np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
-
-
-def _in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return table[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-
-
-def _document_counts(packed: np.ndarray):
+def _document_counts(table: np.ndarray):
     """Per batch, the number of documents that hold each word that the bit table knows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(packed).view(bool)
         for batch in batches:
             counts: Counter = Counter()
             for text in texts(batch["text"]):
                 hashes = word_hashes(list(set(_words(text))))
-                counts.update(hashes[_in_table(table, hashes)].view(np.int64).tolist())
+                counts.update(hashes[in_table(table, hashes)].view(np.int64).tolist())
             columns = [pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["word", "documents"])
 
     return count
 
 
-def _passages(packed: np.ndarray):
+def _passages(table: np.ndarray):
     """The stretches of each document around possible seeds, as word hashes with the seeds in them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(packed).view(bool)
         for batch in batches:
             ids, starts, words, seeds = [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
                 hashes = word_hashes(_words(text))
                 runs = run_hashes(hashes, SEED_WORDS)
-                at = np.flatnonzero(_in_table(table, runs)) if len(runs) else runs
+                at = np.flatnonzero(in_table(table, runs)) if len(runs) else runs
                 for group in np.split(at, np.flatnonzero(np.diff(at) > MARGIN) + 1) if len(at) else []:
                     ids.append(doc_id)
                     starts.append(max(0, int(group[0]) - MARGIN))
@@ -152,7 +134,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     items = items.where("item_id is not null and text is not null").distinct()
 
     seeds = saved(items.mapInArrow(_word_seeds, "item_id bigint, seed bigint, words array<bigint>"))
-    words = np.packbits(_bit_table(seeds.select(F.explode("words").alias("value"))))
+    words = bit_table(seeds.select(F.explode("words").alias("value")), TABLE_BITS)
     counts = docs.select("text").mapInArrow(_document_counts(words), "word bigint, documents bigint")
     common = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
     common = common.where(F.col("documents") > COMMON * docs.count()).select("word", F.lit(1).alias("common"))
@@ -165,7 +147,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     has_rare = rarity.groupBy("item_id").agg(F.max("rare").alias("has_rare"))
     chosen = saved(rarity.join(has_rare, "item_id").where("rare or not has_rare").select("item_id", "seed"))
 
-    table = np.packbits(_bit_table(chosen.select(F.col("seed").alias("value"))))
+    table = bit_table(chosen.select(F.col("seed").alias("value")), TABLE_BITS)
     shape = "doc_id bigint, start bigint, passage array<bigint>, seeds array<bigint>"
     passages = saved(docs.mapInArrow(_passages(table), shape))
     pairs = (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logframe.llm import decontamination, licences, mixing, near_duplicates, neighbours, quality, sharding, toxicity
+from logframe.llm.repeated_passages import remove_repeated_passages
 from logframe.sources.tables import read_table
 
 
@@ -18,6 +19,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without passages that stand in the corpus more than once."""
+    return remove_repeated_passages(read_table(spark, root, "documents"))
+
+
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     return licences.scan_licences(read_table(spark, root, "documents"))
 
