@@ -13,11 +13,11 @@ that never list the pairs of a group of copies:
    at distance 15 or less agree in some chunk but for one symbol at most. Each
    chunk is therefore indexed four times, each time leaving out one symbol, which
    lists the allowed errors: all pairs within the distance share an index entry.
-3. Entries shared by many classes are compared block against block. A first pass
-   keeps only each member's nearest partner. A second one keeps the pairs that the
-   links found so far leave in different components, so that a tight group costs a
-   few pairs for each member.
-4. Every kept pair is confirmed on the full shingle sets.
+3. The pairs of entries with few classes are listed and confirmed on the full
+   shingle sets by joins.
+4. Entries with many classes are compared block against block in the tasks that
+   hold them. There the nearest pairs are confirmed first, and pairs that are
+   connected by then are passed over, so a group yields fewer links than members.
 """
 
 from __future__ import annotations
@@ -39,7 +39,8 @@ SYMBOLS = 128
 INDEXED, CHUNK = 32, 4
 # Largest distances within the indexed and the full signature; a pair at similarity 0.85 exceeds one about once in 300,000.
 INDEXED_DISTANCE, FULL_DISTANCE = 15, 42
-BLOCK = 1000
+# Classes of an entry up to which its pairs are listed, and those in a block of a larger one.
+FEW, BLOCK = 32, 1000
 
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -85,62 +86,81 @@ def _matrix(signatures) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, SYMBOLS)
 
 
-def _pairs_of_groups(similarity_pct: int, nearest_only: bool):
-    """Candidate pairs of the groups of a partition sorted by entry and blocks."""
+def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of ``frame`` close enough by size and signature, group by group, nearest first.
 
-    def candidates(frame: pd.DataFrame, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        sizes, components = frame["n_shingles"].to_numpy(), frame["component"].to_numpy()
+    Rows stand by entry and pair of blocks. A pair that shares several entries is
+    listed under the first of them only.
+    """
+    symbols, sizes = _matrix(frame["symbols"]), frame["n_shingles"].to_numpy()
+    blocks, key = frame["block"].to_numpy(), frame[["entry", "low", "high"]].to_numpy()
+
+    def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        across = (key[left, 1] == key[left, 2]) | (blocks[left] != blocks[right])
         small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        keep = (100 * small >= similarity_pct * large) & (components[left] != components[right])
+        keep = across & (100 * small >= similarity_pct * large)
         left, right = left[keep], right[keep]
-        symbols = frame.attrs["symbols"]
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        found = [(left[:0], left[:0], left[:0])]
         for start in range(0, len(left), 50_000):
             a, b = left[start : start + 50_000], right[start : start + 50_000]
-            differ = symbols[a, :INDEXED] != symbols[b, :INDEXED]
-            errors = differ.reshape(-1, INDEXED // CHUNK, CHUNK).sum(axis=2)
-            # A pair can share several entries; only the first one of them lists it.
+            differ = (symbols[a, :INDEXED] != symbols[b, :INDEXED]).reshape(-1, INDEXED // CHUNK, CHUNK)
+            errors = differ.sum(axis=2)
             chunk = (errors <= 1).argmax(axis=1)
-            out = differ.reshape(-1, INDEXED // CHUNK, CHUNK)[np.arange(len(a)), chunk].argmax(axis=1)
-            first = frame["entry"].to_numpy()[a] >> 48 == chunk * CHUNK + out
-            near = first & (errors.sum(axis=1) <= INDEXED_DISTANCE)
-            a, b = a[near], b[near]
+            out = differ[np.arange(len(a)), chunk].argmax(axis=1)
+            keep = (key[a, 0] >> 48 == chunk * CHUNK + out) & (errors.sum(axis=1) <= INDEXED_DISTANCE)
+            a, b = a[keep], b[keep]
             distance = (symbols[a] != symbols[b]).sum(axis=1)
-            near = distance <= FULL_DISTANCE
-            found.append((a[near], b[near], distance[near]))
-        if not found:
-            return left[:0], right[:0], left[:0]
-        return tuple(np.concatenate(part) for part in zip(*found))
+            keep = distance <= FULL_DISTANCE
+            found.append((a[keep], b[keep], distance[keep]))
+        left, right, distance = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(distance, kind="stable")
+        return left[order], right[order]
+
+    starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
+    members = np.diff(np.r_[starts, len(frame)])
+    yield near(starts[members == 2], starts[members == 2] + 1)
+    for start, size in zip(starts[members > 2], members[members > 2]):
+        left, right = np.triu_indices(size, 1)
+        yield near(left + start, right + start)
+
 
+def _listed_pairs(similarity_pct: int):
     def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["entry", "low", "high"]):
-            frame.attrs["symbols"] = _matrix(frame["symbols"])
-            ids, blocks = frame["doc_id"].to_numpy(), frame["block"].to_numpy()
-            key = frame[["entry", "low", "high"]].to_numpy()
-            starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1)])
-            sizes = np.diff(np.r_[starts, len(frame)])
-            twos = starts[sizes == 2]
-            twos = twos[(key[twos, 1] == key[twos, 2]) | (blocks[twos] != blocks[twos + 1])]
-            groups = [(twos, twos + 1)]
-            for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-                left, right = np.triu_indices(size, 1)
-                left, right = left + start, right + start
-                if key[start, 1] != key[start, 2]:
-                    other = blocks[left] != blocks[right]
-                    left, right = left[other], right[other]
-                groups.append((left, right))
-            for left, right in groups:
-                a, b, distance = candidates(frame, left, right)
-                if nearest_only and len(a):
-                    order = np.argsort(distance, kind="stable")
-                    firsts = np.unique(b[order], return_index=True)[1]
-                    a, b = a[order][firsts], b[order][firsts]
-                if len(a):
-                    yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+            ids = frame["doc_id"].to_numpy()
+            for left, right in _candidates(frame, similarity_pct):
+                yield pd.DataFrame({"a": ids[left], "b": ids[right]})
 
     return pairs
 
 
+def _confirmed_links(similarity_pct: int):
+    """Links within large groups: pairs are confirmed here, and those that add no connection are passed over."""
+
+    def links(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, ["entry", "low", "high"]):
+            ids, sets = frame["doc_id"].to_numpy(), frame["shingles"].to_numpy()
+            for left, right in _candidates(frame, similarity_pct):
+                root: dict[int, int] = {}
+
+                def find(x: int) -> int:
+                    while (up := root.get(x, x)) != x:
+                        root[x] = x = root.get(up, up)
+                    return x
+
+                found = []
+                for a, b in zip(left.tolist(), right.tolist()):
+                    one, two = find(a), find(b)
+                    if one != two:
+                        shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                        if 100 * shared >= similarity_pct * (len(sets[a]) + len(sets[b]) - shared):
+                            root[one] = two
+                            found.append((ids[a], ids[b]))
+                yield pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return links
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(text).view(np.int64) for text in texts(batch["text"])]
@@ -150,20 +170,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, similarity_pct: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # Rows that repeat an id count as one document, so one of their sets is enough.
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>"))
     one, two = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(one, "a")
         .join(two, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
+        .select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
         .where(F.expr(f"100 * shared >= {similarity_pct} * (total - shared)"))
         .select("a", "b")
-        .distinct()
     )
 
 
@@ -189,30 +204,31 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
     )
     entries = classes.mapInArrow(_index_entries, "entry bigint, doc_id bigint")
     shared = entries.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = saved(
-        entries.join(shared, "entry")
-        .withColumn("blocks", blocks)
+    members = saved(entries.join(shared, "entry"))
+    # Rows that repeat an id count as one document, so one of their sets is enough.
+    wanted = members.select("doc_id").distinct()
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles array<bigint>")
+    sets = saved(sets.dropDuplicates(["doc_id"]))
+
+    described = members.join(classes.select("doc_id", "n_shingles", "symbols"), "doc_id")
+    few = described.where(F.col("members") <= FEW).withColumns({c: F.lit(0) for c in ("low", "high", "block")})
+    many = (
+        described.where(F.col("members") > FEW)
+        .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
         .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("entry", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id")
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .join(sets, "doc_id")
     )
 
-    def candidates(component: DataFrame, nearest_only: bool) -> DataFrame:
-        described = classes.select("doc_id", "n_shingles", "symbols").join(component, "doc_id", "left")
-        described = described.withColumn("component", F.coalesce("component", "doc_id"))
-        return saved(
-            members.join(described, "doc_id")
-            .repartition("entry", "low", "high")
-            .sortWithinPartitions("entry", "low", "high", "doc_id")
-            .mapInPandas(_pairs_of_groups(similarity_pct, nearest_only), "a bigint, b bigint")
-        )
+    def by_group(rows: DataFrame) -> DataFrame:
+        groups = ["entry", "low", "high"]
+        return rows.drop("members", "blocks", "other").repartition(*groups).sortWithinPartitions(*groups, "doc_id")
 
-    none = classes.select("doc_id", F.col("doc_id").alias("component")).where("false")
-    near = saved(_confirmed(docs, candidates(none, True), similarity_pct))
-    linked = connected_components(near).withColumnRenamed("node", "doc_id")
-    rest = _confirmed(docs, candidates(linked, False), similarity_pct)
-    component = connected_components(near.union(rest)).toDF("class_id", "component")
+    pairs = by_group(few).mapInPandas(_listed_pairs(similarity_pct), "a bigint, b bigint")
+    links = by_group(many).mapInPandas(_confirmed_links(similarity_pct), "a bigint, b bigint")
+    links = _confirmed(pairs, sets, similarity_pct).union(links)
+    component = connected_components(links).toDF("class_id", "component")
 
     classes = classes.select("set_key", F.col("doc_id").alias("class_id")).join(component, "class_id", "left")
     found = F.coalesce("component", "class_id", "doc_id")
