@@ -51,7 +51,8 @@ def learn_partitions(sample: np.ndarray, partitions: int = PARTITIONS) -> np.nda
     if k > 0:
         rows = np.arange(len(sample))[:, None]
         graph[rows, np.argpartition(-near, k - 1, axis=1)[:, :k]] = 1
-    links = graph.copy()
+    del near
+    links = graph
     graph = np.maximum(graph, graph.T)
     part = np.zeros(len(sample), np.int64)
     for _ in range(int(np.log2(partitions))):

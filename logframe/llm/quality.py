@@ -87,14 +87,14 @@ def _values(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return at, values
 
 
-def _train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = [(_values((text or "").encode()), label) for frame in frames for text, label in zip(frame["text"], frame["label"])]
-    if rows:
-        model = FtrlModel()
-        for _ in range(PASSES):
-            for (at, values), label in rows:
-                model.learn(at, values, label)
-        yield pd.DataFrame({"rows": [len(rows)], "weights": [model.weights().astype(np.float32).tobytes()]})
+def _train(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["place", "doc_id", "text"])
+    examples = [(_values((text or "").encode()), label) for text, label in zip(rows["text"], rows["label"])]
+    model = FtrlModel()
+    for _ in range(PASSES):
+        for (at, values), label in examples:
+            model.learn(at, values, label)
+    return pd.DataFrame({"rows": [len(rows)], "weights": [model.weights().astype(np.float32).tobytes()]})
 
 
 def train_quality_model(training: DataFrame) -> np.ndarray:
@@ -104,9 +104,9 @@ def train_quality_model(training: DataFrame) -> np.ndarray:
     are zero, which scores every text 0.5.
     """
     models = (
-        training.repartition(MODELS, "doc_id")
-        .sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "text")
-        .mapInPandas(_train, "rows bigint, weights binary")
+        training.withColumn("place", F.xxhash64("doc_id", F.lit(1)))
+        .groupBy(F.pmod("place", F.lit(MODELS)).alias("model"))
+        .applyInPandas(_train, "rows bigint, weights binary")
         .collect()
     )
     if not models:
