@@ -30,9 +30,16 @@ def parse_json(col, schema) -> Column:
     """JSON text to a struct with a fixed schema.
 
     Keys outside the schema are ignored; absent keys and JSON nulls give NULL
-    fields; malformed text gives a struct of NULL fields.
+    fields. Text that is not exactly one JSON object gives NULL: cut-off text, text
+    before or after the object, several objects, single-quoted strings. The text is
+    read as an array of one element, because the parser ignores what follows a
+    complete value.
     """
-    return F.from_json(as_col(col), schema)
+    wrapped = F.concat(F.lit("["), as_col(col), F.lit("]"))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    # The parse is named once, inside an array, so that it also runs once.
+    single = F.filter(F.array(parsed), lambda found: F.size(found) == 1)
+    return F.get(F.flatten(single), F.lit(0))
 
 
 def promote_json_fields(df, col, schema, fields, keep=()):

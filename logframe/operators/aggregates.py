@@ -3,7 +3,7 @@
 Every aggregate here is split by Spark into a map-side partial step and a
 final step, so a hot key is reduced inside each task before the shuffle and
 only one partial row per key and task crosses the network. Group reducers that
-the reference wrote as UDFs over ``collect_list`` are expressed with
+that are often written as UDFs over ``collect_list`` are expressed with
 ``count_if`` or ``max_by`` so that no list is built at all.
 """
 
@@ -135,7 +135,8 @@ def pivot_first(
     categories are ignored, but their keys still get a row (of NULLs).
     ``min_by`` is a partial aggregate, so hot keys are reduced map-side.
     """
-    return df.groupBy(*_keys(keys)).pivot(pivot_col, list(values)).agg(F.min_by(F.col(value_col), F.col(order_by)))
+    firsts = [F.min_by(value_col, F.when(F.col(pivot_col) == v, F.col(order_by))).alias(str(v)) for v in values]
+    return df.groupBy(*_keys(keys)).agg(*firsts)
 
 
 def approx_quantiles(

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logframe.sources.files import replace_day_folders
+from logframe.sources.files import replace_days
 
 DAY_FORMAT = "%Y%m%d"
 
@@ -104,5 +104,5 @@ def backfill_days(
     and a rerun writes the same rows again. Returns the target days.
     """
     chosen = target_days(as_of, lag_days, days)
-    replace_day_folders(path, chosen, lambda d: transform(df.where(F.col(day_col) == d)).drop(out_day), out_day)
+    replace_days(transform(df.where(F.col(day_col).isin(chosen))), path, chosen, out_day)
     return chosen

@@ -33,14 +33,13 @@ SCALAR_TYPES = (
 def variant_type_to_column_type(col) -> Column:
     """Rewrite a variant schema string (``OBJECT<a: BIGINT>``) as a column type (``struct<a:bigint>``).
 
-    Fields that were NULL in every object (``VOID``) are dropped; decimals with
-    a fraction become ``double`` and whole decimals too large for ``bigint``
-    stay ``decimal(p,0)``.
+    Fields that were NULL in every object (``VOID``) are dropped. Numbers written
+    with a fraction, also a zero one, are decimals there and become ``double``, as
+    do whole numbers too large for ``bigint``. Names in backticks may hold anything.
     """
     t = as_col(col)
-    t = F.regexp_replace(t, r"(, )?[^<>,: ]+: VOID", "")
+    t = F.regexp_replace(t, r"(, )?(`([^`]|``)*`|[^<>,: `]+): VOID", "")
     t = F.regexp_replace(t, r"<, ", "<")
-    t = F.regexp_replace(t, r"DECIMAL\((\d+),0\)", "decimal($1,0)")
     t = F.regexp_replace(t, r"DECIMAL\(\d+,\d+\)", "double")
     t = F.regexp_replace(t, r"OBJECT<", "struct<")
     t = F.regexp_replace(t, r"ARRAY<", "array<")
@@ -55,9 +54,10 @@ def infer_json_fields(df: DataFrame, col) -> DataFrame:
 
     NULL texts, malformed text and JSON that is not an object are skipped.
     """
-    text = as_col(col)
-    parsed = df.where(F.trim(text).startswith("{")).select(F.try_parse_json(text).alias("_lf_v"))
-    entries = parsed.select(F.explode(F.col("_lf_v").try_cast("map<string,variant>")).alias("field", "_lf_value"))
+    # As an array of one element, text around or after the object makes the whole malformed.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), as_col(col), F.lit("]"))).try_cast("array<variant>")
+    single = df.select(wrapped.alias("_lf_v")).where(F.size("_lf_v") == 1)
+    entries = single.select(F.explode(F.col("_lf_v")[0].try_cast("map<string,variant>")).alias("field", "_lf_value"))
     merged = entries.groupBy("field").agg(F.schema_of_variant_agg(F.col("_lf_value")).alias("_lf_t"))
     typed = merged.select("field", variant_type_to_column_type(F.col("_lf_t")).alias("type"))
     return typed.where(~F.col("type").isin("VOID", "struct<>"))

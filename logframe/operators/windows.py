@@ -74,7 +74,7 @@ def group_ranks(df: DataFrame, keys, order_col: str, name: str = "rank") -> Data
     counts = df.groupBy(*keys, order_col).agg(F.count(F.lit(1)).alias("_lf_n"))
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).asc_nulls_first())
     running = F.sum("_lf_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counts.select(*keys, order_col, (running - F.col("_lf_n") + 1).cast("int").alias(name))
+    return counts.select(*keys, order_col, (running - F.col("_lf_n") + 1).alias(name))
 
 
 def rank_label(df: DataFrame, keys, order_col: str, label_col: str, name: str, rank_name: str = "_lf_rank") -> DataFrame:

@@ -75,7 +75,7 @@ def page_tag_rows(spark: SparkSession, root: str) -> DataFrame:
 def rank_delta_halves(spark: SparkSession, root: str) -> DataFrame:
     """Rank change split into floor quotient and non-negative remainder by 2."""
     df = exposures(spark, root)
-    qr = quotient_remainder("rank_delta", 2)
+    qr = quotient_remainder("rank_delta", 2, "int")
     return df.select("contend_id", "rank_delta", qr.getField("res1").alias("res1"), qr.getField("res2").alias("res2"))
 
 

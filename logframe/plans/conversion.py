@@ -24,7 +24,7 @@ from logframe.functions.tags import (
     regex_extract_tag,
 )
 from logframe.functions.text import concat_columns, replace_sentinel, split_item, substring_chars
-from logframe.functions.times import epoch_to_local_text, hour_label, local_day
+from logframe.functions.times import epoch_to_local_text, hour_label, in_days, local_day
 from logframe.operators.aggregates import (
     DEFAULT_THRESHOLDS,
     approx_quantiles,
@@ -39,7 +39,7 @@ from logframe.operators.joins import join_lookup
 from logframe.operators.json_schema import infer_json_fields
 from logframe.operators.ordering import lag_diff, limit_rows
 from logframe.operators.windows import rank_label
-from logframe.sources.files import inline_table, repartition_rows, scan_json, sink_json, spread_input
+from logframe.sources.files import inline_table, repartition_rows, scan_json, sink_json
 from logframe.sources.tables import CONVERSION_SCORES_SCHEMA, read_table
 from logframe.sources.workspace import run_folder
 
@@ -97,6 +97,11 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
     return filter_null(scores(spark, root), "pcvr")
 
 
+def unscored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion rows whose score is missing; NaN is a value."""
+    return filter_null(scores(spark, root), "pcvr", keep_null=True)
+
+
 def score_columns(spark: SparkSession, root: str) -> DataFrame:
     """Chosen columns, ``pcvr`` renamed ``score`` by alias."""
     return scores(spark, root).select("trace_id", "creative_id", "effect_type", F.col("pcvr").alias("score"))
@@ -215,14 +220,14 @@ def pcvr_lag_diff_per_creative(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_score_spine(spark: SparkSession, root: str, start: str = "20260428", end: str = "20260518") -> DataFrame:
     """Rows and distinct creatives per Beijing day of request time, every day of the range present."""
-    df = scores(spark, root).where(F.col("req_time").isNotNull())
+    df = scores(spark, root).where(in_days("req_time", start, end))
     aggs = [F.count(F.lit(1)).alias("cnt"), F.count_distinct("creative_id").alias("creatives")]
     return daily_spine(df, local_day("req_time"), start, end, aggs, name="day")
 
 
 def hourly_score_spine(spark: SparkSession, root: str, start: str = "20260428", end: str = "20260518") -> DataFrame:
     """Rows per Beijing day and hour label (01..24) of request time, every hour of the range present."""
-    df = scores(spark, root).where(F.col("req_time").isNotNull())
+    df = scores(spark, root).where(in_days("req_time", start, end))
     return hourly_spine(df, local_day("req_time"), hour_label("req_time"), start, end, [F.count(F.lit(1)).alias("cnt")])
 
 
@@ -289,6 +294,7 @@ GROUP BY 1, 2, 3
 
 PAY_ROWS_ABOVE_SQL = "SELECT * FROM conversion_scores WHERE effect_type = 'pay' AND pcvr > 0.05"
 LAKE_ARM_ROWS_SQL = "SELECT * FROM conversion_scores WHERE ppsABTag LIKE '%perfmThr_Lake%'"
+UNSCORED_ROWS_SQL = "SELECT * FROM conversion_scores WHERE pcvr IS NULL"
 SCORED_ROWS_SQL = "SELECT * FROM conversion_scores WHERE pcvr IS NOT NULL"
 SCORE_COLUMNS_SQL = "SELECT trace_id, creative_id, effect_type, pcvr AS score FROM conversion_scores"
 ALL_SCORE_ROWS_SQL = "SELECT * FROM conversion_scores"
@@ -405,12 +411,14 @@ EXTRA_INFO_SCHEMA = "oid string, slot_id bigint, bid double"
 
 def extra_info_fields(spark: SparkSession, root: str) -> DataFrame:
     """Merged schema of ``extra_info`` over all rows, one row per top-level field."""
-    return infer_json_fields(spread_input(scores(spark, root).select("extra_info")), "extra_info")
+    return infer_json_fields(scores(spark, root).select("extra_info"), "extra_info")
 
 
 def parsed_extra_info(spark: SparkSession, root: str) -> DataFrame:
-    """``extra_info`` parsed into ``struct<oid, slot_id, bid>`` with a given schema."""
-    return scores(spark, root).select("trace_id", parse_json("extra_info", EXTRA_INFO_SCHEMA).alias("extra"))
+    """``extra_info`` parsed into ``struct<oid, slot_id, bid>`` with a given schema; malformed text has NULL fields."""
+    malformed = F.when(F.col("extra_info").isNotNull(), F.from_json(F.lit("{}"), EXTRA_INFO_SCHEMA))
+    extra = F.coalesce(parse_json("extra_info", EXTRA_INFO_SCHEMA), malformed)
+    return scores(spark, root).select("trace_id", extra.alias("extra"))
 
 
 def promoted_extra_info(spark: SparkSession, root: str) -> DataFrame:
@@ -452,7 +460,7 @@ def slot_score_summary(spark: SparkSession, root: str) -> DataFrame:
     missing, malformed or has no ``slot_id`` form the NULL slot. NaN scores
     count as rows but not as scored rows.
     """
-    rows = spread_input(scores(spark, root).select("extra_info", "effect_type", "pcvr"))
+    rows = scores(spark, root).select("extra_info", "effect_type", "pcvr")
     df = promote_json_fields(rows, "extra_info", "slot_id bigint", ["slot_id"], keep=["effect_type", "pcvr"])
     pcvr = F.col("pcvr")
     scored = F.when(~F.isnan(pcvr), pcvr)

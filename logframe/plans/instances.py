@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logframe.operators.aggregates import distinct_keys, group_collect_list, group_concat_pairs
 from logframe.operators.joins import join_anti, join_inner, join_multi_key, join_semi
 from logframe.operators.windows import boolean_preference, latest_per_key, number_rows
+from logframe.sources.files import replace_days
 from logframe.sources.tables import read_table
 from logframe.sources.workspace import run_folder
 
@@ -101,52 +102,23 @@ def numbered_instances(spark: SparkSession, root: str) -> DataFrame:
     return number_rows(instances(spark, root), "req_id", order, "rank")
 
 
-def merge_positive_day(
-    spark: SparkSession, day_rows: DataFrame, state_root: str, day: str, previous_day: str | None
-) -> None:
-    """Upsert one day's positive rows into the keyed table and store it as the snapshot of ``day``.
-
-    The snapshot of ``previous_day`` (if any) is unioned with the day's
-    positive rows and each key keeps its greatest time, so a key is replaced
-    only by a newer row and rerunning a day rewrites the same snapshot.
-    ``day_rows`` may hold raw instance rows or rows already reduced per key.
-    """
-    if "is_positive" in day_rows.columns:
-        day_rows = day_rows.where(F.col("is_positive"))
-    positives = day_rows.select(*INSTANCE_KEY, "time")
-    merged = positives
-    if previous_day is not None:
-        before = spark.read.schema("req_id string, item_id bigint, time bigint").parquet(f"{state_root}/day={previous_day}")
-        merged = before.unionByName(positives)
-    newest = merged.groupBy(*INSTANCE_KEY).agg(F.max("time").alias("time"))
-    newest.write.mode("overwrite").parquet(f"{state_root}/day={day}")
-
-
 def positive_instances_daily_merge(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    """Merge each day's positives, in day order, into daily snapshots of the keyed table.
-
-    The positives are first reduced to the newest time per (day, key) in one
-    scan with a map-side partial aggregate and written partitioned by day, so
-    each day's upsert reads only that day's reduced rows. Each snapshot is a
-    written table, which cuts the lineage between days. The day list (one
-    small row per day) comes from those day folders. Returns the last
-    snapshot with ``label = 1``.
+    """Each key's newest positive time over all arrival days, with ``label = 1``.
+
+    Every day keeps its own folder of positives, reduced to the newest time per key.
+    A run replaces the folders of the days in its input in one job, and the merged
+    table is the largest time per key over all folders. A corrected day therefore
+    shows whenever it is rerun, a plain rerun changes nothing, and no day rewrites
+    what other days have brought. The day list is one small row per day.
     """
-    state_root = state_root or run_folder(spark, "positive_instance_state")
-    staged = f"{state_root}/positives_by_day"
-    rows = instances(spark, root).where(F.col("is_positive"))
-    per_day = rows.groupBy("dt", *INSTANCE_KEY).agg(F.max("time").alias("time"))
-    per_day.write.mode("overwrite").partitionBy("dt").parquet(staged)
-    by_day = spark.read.schema("req_id string, item_id bigint, time bigint, dt string").parquet(staged)
-    days = [r[0] for r in by_day.select("dt").distinct().orderBy("dt").collect()]
-    previous = None
-    for day in days:
-        merge_positive_day(spark, by_day.where(F.col("dt") == day), f"{state_root}/state", day, previous)
-        previous = day
-    if previous is None:
-        return spark.createDataFrame([], "req_id string, item_id bigint, time bigint, label int")
-    final = spark.read.schema("req_id string, item_id bigint, time bigint").parquet(f"{state_root}/state/day={previous}")
-    return final.withColumn("label", F.lit(1))
+    state_root = state_root or run_folder(spark, "positive_instance_days")
+    rows = instances(spark, root)
+    days = [row.dt for row in rows.select("dt").distinct().orderBy("dt").collect()]
+    positives = rows.where(F.col("is_positive")).groupBy("dt", *INSTANCE_KEY).agg(F.max("time").alias("time"))
+    replace_days(positives, state_root, days, day_col="dt")
+    schema = "req_id string, item_id bigint, time bigint, dt string"
+    kept = spark.read.schema(schema).parquet(state_root) if days else spark.createDataFrame([], schema)
+    return kept.groupBy(*INSTANCE_KEY).agg(F.max("time").alias("time")).withColumn("label", F.lit(1))
 
 
 # Reference SQL (DuckDB).

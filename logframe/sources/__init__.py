@@ -4,15 +4,13 @@ from logframe.sources.files import (
     day_glob,
     inline_table,
     repartition_rows,
-    replace_day_folders,
+    replace_days,
     scan_days,
     scan_json,
     scan_orc,
     scan_parquet,
     scan_text,
     sink_json,
-    spread_input,
-    write_day_partitions,
 )
 from logframe.sources.tables import SCHEMAS, read_table, table_path
 from logframe.sources.workspace import checkpoint_root, run_folder
@@ -24,7 +22,7 @@ __all__ = [
     "inline_table",
     "read_table",
     "repartition_rows",
-    "replace_day_folders",
+    "replace_days",
     "run_folder",
     "scan_days",
     "scan_json",
@@ -32,7 +30,5 @@ __all__ = [
     "scan_parquet",
     "scan_text",
     "sink_json",
-    "spread_input",
     "table_path",
-    "write_day_partitions",
 ]

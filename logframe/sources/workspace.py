@@ -3,11 +3,13 @@
 On a cluster every executor must see the folder, so it is taken from the
 session's ``spark.checkpoint.dir`` (a distributed file system path). Only when
 that is unset, as in a local session, a fresh local folder is made and set as
-the checkpoint directory.
+the checkpoint directory. On a cluster an unset folder is an error: each
+executor would write to its own disk.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,6 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
+        master = sc.master if sc is not None else "a remote session"
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that all executors share (running on {master})")
         root = tempfile.mkdtemp(prefix="logframe-checkpoints-")
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

@@ -17,16 +17,28 @@ BATCH = "batch_id"
 REPORT_KEYS = ["is_huoshan", "effect_type"]
 
 
-def _write_updates(updates: str):
+# Snapshots kept; a batch overwrites the oldest.
+SNAPSHOTS = 4
+
+
+def _write_snapshot(updates: str):
+    """Write each batch's snapshot of all groups: the last one with the groups that the batch changed."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Rewriting a batch's own partition makes a replayed batch idempotent.
-        (
-            batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(updates)
-        )
+        spark, slot = batch.sparkSession, batch_id % SNAPSHOTS
+        changed = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        for other in range(SNAPSHOTS):
+            # A replayed batch must not read its own first attempt, and other slots hold earlier batches only.
+            if other != slot:
+                try:
+                    changed = changed.unionByName(spark.read.schema(changed.schema).parquet(f"{updates}/slot={other}"))
+                except AnalysisException:
+                    continue  # fewer batches than slots so far
+        counts = [c for c in changed.columns if c not in (*REPORT_KEYS, BATCH)]
+        newest = changed.groupBy(*REPORT_KEYS).agg(F.max_by(F.struct(*counts), BATCH).alias("_lf_c"))
+        newest.select(*REPORT_KEYS, "_lf_c.*", F.lit(batch_id).cast("bigint").alias(BATCH)).coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{updates}/slot={slot}")
 
     return write
 
@@ -44,10 +56,11 @@ def score_report_stream(
     """Keep per-group counts of arriving conversion rows in checkpointed state.
 
     Groups are (Huoshan flag, effect type). Each micro-batch emits the groups
-    it changed (update mode) with their running counts, tagged with the batch
-    id; :func:`read_report` turns the newest counts per group into ratios.
-    The state store and the batch-id partitions make a restart neither lose
-    nor double-count rows.
+    it changed (update mode) with their running counts and writes them, with the
+    unchanged groups of the last snapshot, as a new snapshot in place of the
+    oldest of four; :func:`read_report` turns the newest counts per group into
+    ratios. The state store and the batch id in each snapshot make a restart
+    neither lose nor double-count rows.
 
     The state holds one row per group, however much data arrives, so it is
     kept in ``state_partitions`` partitions (fixed in the checkpoint at the
@@ -68,7 +81,7 @@ def score_report_stream(
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_updates(updates))
+        .foreachBatch(_write_snapshot(updates))
     )
     if available_now:
         query = writer.trigger(availableNow=True).start()

@@ -66,20 +66,16 @@ def test_flag_and_label(spark):
     assert [(r.f, r.l) for r in out] == [(True, "Huoshan"), (False, "Huawei"), (None, "Huawei")]
 
 
-def test_feature_ids_of_the_sample_profiles(spark):
-    fids = [
-        "725900317002156569 72590031700215650",
-        "725900317002156559 725900317002156558 725900317002156559",
-        "625900317002156569 785900317002156569",
-    ]
+def test_slots_of_packed_feature_ids(spark):
+    # A slot is the id's bits above the low 54.
+    a, b, c = (36 << 54) + 5, (36 << 54) + 9, 7 << 54
     ids = parse_feature_ids("v")
-    df = one_col(spark, fids).select(
+    df = one_col(spark, [f"{c}  {b} {a} {b}", "17", "", None]).select(
         feature_slots(ids).alias("s"), distinct_feature_slots(ids).alias("d"), first_feature_in_slot(ids).alias("ssp")
     )
     rows = df.collect()
-    assert [r.s for r in rows] == [[40, 4], [40, 40, 40], [34, 43]]
-    assert [r.d for r in rows] == [[4, 40], [40], [34, 43]]
-    assert [r.ssp for r in rows] == [-1, -1, -1]
+    assert rows[0] == ([7, 36, 36, 36], [7, 36], b)
+    assert (rows[1].s, rows[1].ssp, rows[2].ssp) == ([0], -1, -1)
 
 
 def test_feature_id_tokens(spark):

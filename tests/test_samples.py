@@ -1,69 +1,143 @@
-"""Small demonstration tables with their expected results."""
-
-import json
-import math
+"""Jobs and operators on small tables made up for the tests, with results worked out by hand."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from logframe.functions import distinct_feature_slots, nested_field, parse_feature_ids, parse_json, split_item
-from logframe.operators import (
-    distinct_values,
-    filter_columns_differ,
-    filter_integer_strings,
-    infer_json_fields,
-    infer_json_schema,
-    lag_diff,
-)
-from logframe.plans.profiles import slot_coverage_of
-
-OIDS = [(11, "1111", 2), (66, "6666", 9), (33, "3333", 6), (99, "9999", 8), (88, "8888", 1)]
-
-
-def test_timed_values_lag_in_time_order(spark):
-    rows = [(11, 1670577463, 86), (22, 1670573538, 12), (33, 1670559140, 98), (66, 1670556740, 32)]
-    df = spark.createDataFrame(rows, "aid bigint, req_time bigint, value bigint")
-    out = lag_diff(df, "value", [F.col("req_time").asc()], prev_name="prev_value", diff_name="diff", partitions=3)
-    got = [(r.value, r.prev_value, r.diff) for r in out.orderBy("req_time").collect()]
-    assert got == [(32, None, 0), (98, 32, 66), (12, 98, -86), (86, 12, 74)]
-
-
-def test_column_pairs(spark):
-    df = spark.createDataFrame([(11, 888, 887), (22, 666, 666), (33, 999, 999), (66, 555, 555)], "aid bigint, col_a bigint, col_b bigint")
-    assert [r.aid for r in filter_columns_differ(df, "col_a", "col_b").collect()] == [11]
-
-
-def test_content_ids(spark):
-    rows = [("181965", 888), ("108926", 666), ("162987", 999), ("45.109828", 555)]
-    df = spark.createDataFrame(rows, "contend_id string, col_a bigint")
-    assert [r.contend_id for r in filter_integer_strings(df, "contend_id").collect()] == ["181965", "108926", "162987"]
-
-
-def test_pipe_delimited_names(spark):
-    df = spark.createDataFrame([(11, "aa|11"), (22, "aa|22"), (33, "bb|33"), (66, "cc|66")], "aid bigint, name string")
-    assert [r[0] for r in df.select(split_item("name", "|", 0)).collect()] == ["aa", "aa", "bb", "cc"]
-
-
-def test_nested_object_and_json_strings(spark):
-    nested = spark.createDataFrame([(a, {"oid": o, "slot_id": str(s)}) for a, o, s in OIDS], "aid bigint, obj1 map<string,string>")
-    assert [r[0] for r in nested.select(nested_field("obj1.oid", "string")).collect()] == [o for _, o, _ in OIDS]
-    texts = spark.createDataFrame([(a, json.dumps({"oid": o, "slot_id": s})) for a, o, s in OIDS], "aid bigint, obj1 string")
-    schema = {r.field: r.type for r in infer_json_fields(texts, "obj1").collect()}
-    assert schema == {"oid": "string", "slot_id": "bigint"}
-    ddl = infer_json_schema(texts, "obj1")
-    assert ddl == "`oid` string, `slot_id` bigint"
-    parsed = texts.select(parse_json("obj1", ddl).alias("o")).select("o.oid", "o.slot_id").collect()
-    assert [(r.oid, r.slot_id) for r in parsed] == [(o, s) for _, o, s in OIDS]
-
-
-def test_feature_id_sample_sets_and_coverage(spark):
-    rows = [
-        (11, "725900317002156569 72590031700215650"),
-        (22, "725900317002156559 725900317002156558 725900317002156559"),
-        (33, "625900317002156569 785900317002156569"),
-    ]
-    df = spark.createDataFrame(rows, "aid bigint, fids string")
-    sets = df.select(distinct_feature_slots(parse_feature_ids("fids")).alias("slots"))
-    assert sorted(r.slots for r in distinct_values(sets, "slots").collect()) == [[4, 40], [34, 43], [40]]
-    coverage = {r.slot: (r.profiles, r.total, r.coverage) for r in slot_coverage_of(df, "fids").collect()}
-    assert coverage[40][:2] == (2, 3) and math.isclose(coverage[40][2], 2 / 3)
-    assert {s: c[0] for s, c in coverage.items()} == {4: 1, 34: 1, 40: 2, 43: 1}
+from logframe.functions import parse_json, quotient_remainder
+from logframe.operators import infer_json_fields, join_anti, join_inner, join_multi_key, join_semi, lag_diff, pivot_first
+from logframe.operators.filters import filter_contains, filter_contains_any, filter_isin, filter_like, filter_null, filter_sql
+from logframe.plans import ad_log, conversion, exposure, instances
+from logframe.plans.rec_log import flatten_rec_log
+from logframe.sources import replace_days, workspace
+from logframe.sources.tables import SCHEMAS
+
+GOOD = '{"req": {"req_id": "r", "user_id": "u"}, "rsp": {"adResults": [{"adGroupId": 1, "creativeScores": [{"creative_id": 2, "pctr": 0.5}]}]}}'
+
+
+def _write(spark, root, table, rows):
+    spark.createDataFrame(rows, SCHEMAS[table]).write.mode("overwrite").parquet(f"{root}/{table}.parquet")
+
+
+def test_only_whole_json_objects_count(spark):
+    bad = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-1], "[" + GOOD + "]", "", "null", "7", None]
+    lines = spark.createDataFrame([(t,) for t in [*bad, "\t" + GOOD + "\n"]], "value string")
+    assert [tuple(r) for r in ad_log.flatten_ad_log(lines).collect()] == [("r", "u", 1, 2, 0.5)]
+    texts = spark.createDataFrame([(t,) for t in ('{"oid":"007"} x', '{"oid":"007"}', "{}")], "v string")
+    parsed = [r.o and r.o.oid for r in texts.select(parse_json("v", "oid string").alias("o")).collect()]
+    assert parsed == [None, "007", None]
+
+
+def test_inferred_types_of_fractions_and_odd_names(spark):
+    texts = ['{"a": 2.0, "n": {"x y": null, "p": 1.0}}', '\n{"a": 3, "n": {"p": 12.0, "q r": 5}}', '{"a": "text"} xyz']
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert {r.field: r.type for r in infer_json_fields(df, "v").collect()} == {"a": "double", "n": "struct<p:double,`q r`:bigint>"}
+
+
+def test_filters(spark):
+    rows = [(1, "Lake#x", 0.2), (2, "lake", None), (3, None, float("nan")), (4, "a.b", 0.9)]
+    df = spark.createDataFrame(rows, "id int, tag string, score double")
+    ids = lambda out: [r.id for r in out.orderBy("id").collect()]
+    assert ids(filter_sql(df, "score > 0.5 and not isnan(score)")) == [4]
+    assert ids(filter_like(df, "tag", "%Lake%")) == [1]
+    assert ids(filter_isin(df, "tag", ["lake", "a"])) == [2]
+    assert ids(filter_null(df, "score")) == [1, 3, 4] and ids(filter_null(df, "score", keep_null=True)) == [2]
+    assert ids(filter_contains(df, "tag", ".")) == [4]
+    assert ids(filter_contains_any(df, "tag", ["x", "k"])) == [1, 2]
+
+
+def test_joins_with_missing_and_repeated_keys(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "req string, item int")
+    right = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), (None, 1, "z")], "req string, item int, source string")
+    both = join_inner(left, right.select("req", "source"), "req").collect()
+    assert sorted(map(tuple, both)) == [("a", 1, "x"), ("a", 1, "y"), ("a", 2, "x"), ("a", 2, "y")]
+    keyed = join_multi_key(left, right, ["req", "item"]).collect()
+    assert sorted(map(tuple, keyed)) == [("a", 1, "x"), ("a", 1, "y")]
+    assert [tuple(r) for r in join_semi(left, right, ["req", "item"]).collect()] == [("a", 1)]
+    assert join_anti(left, right, ["req", "item"]).count() == 3
+
+
+def test_lag_and_quotients(spark):
+    df = spark.createDataFrame([(30, 7.0), (10, 1.5), (20, None)], "t bigint, v double")
+    out = lag_diff(df, "v", [F.col("t").asc()], prev_name="before", diff_name="diff", partitions=2).orderBy("t").collect()
+    assert [(r.v, r.before, r["diff"]) for r in out] == [(1.5, None, 0.0), (None, 1.5, 0.0), (7.0, None, 0.0)]
+    numbers = [5000000001, -7, -8, 0, 2**63 - 1, -(2**63)]
+    df = spark.createDataFrame([(n,) for n in numbers], "v bigint").select(quotient_remainder("v").alias("q"))
+    assert [tuple(r.q) for r in df.collect()] == [divmod(n, 2) for n in numbers]
+
+
+def test_pivot_uses_one_shuffle(spark):
+    df = spark.createDataFrame([(1, "pay", 9, 0.1), (1, "pay", 3, 0.2), (2, "other", 1, 0.3)], "k int, kind string, t int, v double")
+    out = pivot_first(df, "k", "kind", "v", "t", ["pay", "open"])
+    assert sorted(map(tuple, out.collect())) == [(1, 0.2, None), (2, None, None)]
+    planned = pivot_first(df, "k", "kind", "v", "t", ["pay", "open"])._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange") == 1
+
+
+def test_spines_push_their_range_to_the_scan(spark, data_root):
+    for job in (conversion.daily_score_spine, conversion.hourly_score_spine):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(req_time," in plan and "LessThan(req_time," in plan
+
+
+def test_failed_and_emptied_days(spark, scratch):
+    days, path = ["1", "2"], f"{scratch}/days"
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "day string, v int")
+    read = lambda: sorted(tuple(r) for r in spark.read.schema("v int, day string").parquet(path).collect())
+    rows(("1", 10), ("2", 20), ("3", 30)).write.partitionBy("day").parquet(path)
+    broken = rows(("1", 11), ("1", 0)).withColumn("v", F.expr("100 div v").cast("int"))
+    with pytest.raises(Exception):
+        replace_days(broken, path, days)
+    assert read() == [(10, "1"), (20, "2"), (30, "3")]
+    replace_days(rows(("1", 12), ("3", 31)), path, days)
+    assert read() == [(12, "1"), (30, "3")]
+
+
+def test_positive_instances_and_corrected_days(spark, scratch):
+    first = [("r1", 1, 10, True, "d1"), ("r1", 1, 30, False, "d2"), ("r1", 1, 20, True, "d2"), ("r2", 5, 7, True, "d2")]
+    _write(spark, scratch, "instances", first)
+    _write(spark, scratch, "positive_labels", [("r1", 1, 99, "manual", "d3"), ("r1", 1, 98, "callback", "d3")])
+    assert [tuple(r) for r in instances.positive_instances(spark, scratch).collect()] == [("r1", 1, 20, True, 1)]
+    merge = lambda: sorted(tuple(r) for r in instances.positive_instances_daily_merge(spark, scratch, f"{scratch}/state").collect())
+    assert merge() == merge() == [("r1", 1, 20, 1), ("r2", 5, 7, 1)]
+    _write(spark, scratch, "instances", [("r1", 1, 10, True, "d1"), ("r9", 2, 3, True, "d1")])
+    assert merge() == [("r1", 1, 20, 1), ("r2", 5, 7, 1), ("r9", 2, 3, 1)]
+
+
+def test_exposure_jobs(spark, scratch):
+    # Log lines and scores made up for the test.
+    line = '{"req": {"req_id": "%s", "ppsABTag": "%s"}, "rsp": {"adResults": [{"adGroupId": 1, "creativeScores": [{"creative_id": 2, "pctr": %s}]}]}}'
+    _write(spark, scratch, "ad_log_lines", [(line % ("a", "x#perfmThr_A1", 0.5), "d1"), (line % ("b", "perfmThr_A1", 0.25), "d1"), ("{", "d1")])
+    slot = '{"slot_id": 4}'
+    score = lambda creative, tag, pcvr, day, info: (1, creative, 1, "pay", tag, pcvr, 0, info, None, day)
+    _write(spark, scratch, "conversion_scores", [
+        score(2, "perfmThr_A1#y", 0.004, "d1", slot), score(2, "perfmThr_A1#y", 0.2, "d1", slot), score(2, "perfmThr_A1", None, "d2", slot),
+        score(2, "other", 0.9, "d1", "{}"), score(3, "perfmThr_A1", 0.9, "d1", slot),
+    ])
+    row = exposure.arm_exposure_lift(spark, scratch).collect()
+    assert [tuple(r)[:3] for r in row] == [("perfmThr_A1", 1, 3)] and row[0].ratio_lt_0_005 == 0.3333
+    assert row[0].mean_pcvr == pytest.approx(0.102) and row[0].lift == pytest.approx(1)
+    assert [tuple(r) for r in exposure.creative_ctr_by_slot(spark, scratch).collect()] == [(4, "d1", 1, 2, 0.375)]
+
+
+def test_records_without_a_required_field_are_skipped(spark):
+    record = lambda req_id, items: ("2026-05-01 10:00:00", (req_id, "home", ("u",), ("s", ("e", "p"))), ((items, ("v",)),), {}, "d")
+    df = spark.createDataFrame([record("r", [(1, "1"), (2, "2")]), record("r", None), record(None, [(3, "3")])], SCHEMAS["rec_log"])
+    assert {r.item_id for r in flatten_rec_log(df).where("req_id is not null").collect()} == {1, 2}
+
+
+def test_a_cluster_needs_a_shared_folder(monkeypatch):
+    class Context:
+        master = "spark://host:7077"
+
+        def getCheckpointDir(self):
+            return None
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Session:
+        sparkContext, conf = Context(), Conf()
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.checkpoint_root(Session())
