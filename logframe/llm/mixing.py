@@ -5,8 +5,8 @@ random order that reruns repeat. A source's budget is met by whole passes over i
 and, for what is left, by the rows before a cut in that order. The cut comes from
 prefix sums of word counts in two steps: over 65,536 key ranges per source, then
 over the rows of the one range in which the budget ends. No source is sorted in
-one task, and the rows themselves are never shuffled: they are compared with a
-table of one cut per source.
+one task, and the rows themselves are not shuffled: they are compared with a
+broadcast table of one cut per source.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from logframe.llm.words import SPACED_WORD
 
 WEIGHTS = (5, 2, 1)
 RANGE_BITS = 48
+# Sources up to which the table of cuts, about 100 bytes each, is sent to all tasks; with more, rows meet it by a join.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -112,6 +114,8 @@ def mix_sources(
         F.xxhash64(*columns).alias("key"),
     )
     cuts = _cuts(saved(rows.select("source", "size", "key")), weights, total_share, most_passes)
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
     more = (
         F.when(F.col("rest") <= 0, 0)
         .when(F.col("key") < F.col("cut"), F.col("size"))
