@@ -3,7 +3,7 @@
 Every aggregate here is split by Spark into a map-side partial step and a
 final step, so a hot key is reduced inside each task before the shuffle and
 only one partial row per key and task crosses the network. Group reducers that
-that are often written as UDFs over ``collect_list`` are expressed with
+are often written as UDFs over ``collect_list`` are expressed with
 ``count_if`` or ``max_by`` so that no list is built at all.
 """
 
