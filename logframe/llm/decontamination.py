@@ -94,7 +94,8 @@ def _passages(table: np.ndarray):
                 for group in np.split(at, np.flatnonzero(np.diff(at) > MARGIN) + 1) if len(at) else []:
                     ids.append(doc_id)
                     starts.append(max(0, int(group[0]) - MARGIN))
-                    words.append(hashes[starts[-1] : group[-1] + SEED_WORDS + MARGIN].view(np.int64))
+                    # A copy, so that the hashes of the whole text can go.
+                    words.append(hashes[starts[-1] : group[-1] + SEED_WORDS + MARGIN].view(np.int64).copy())
                     seeds.append(np.unique(runs[group]).view(np.int64))
             many = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(

@@ -17,12 +17,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def texts(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
-    """A text column as UTF-8 bytes; NULL is an empty text."""
+def texts(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
+    """The texts of a column as UTF-8 bytes, one at a time; NULL is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
-    return [text or b"" for text in column.cast(kind).to_pylist()]
+    return (text.as_py() or b"" for text in column.cast(kind))
 
 
 def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:

@@ -21,7 +21,8 @@ _PLAIN = bytes(
 )
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-_CACHE_WORDS = 500_000
+# Hashes that each Python worker remembers, about 20 MB.
+_CACHE_WORDS = 100_000
 
 
 def spaced_words(text: bytes) -> list[bytes]:
