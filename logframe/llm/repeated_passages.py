@@ -11,6 +11,10 @@ has equal rank without a sorted list of all of it. Two rounds decide every posit
 2. Spark sorts the other anchors by rank. Every window around an anchor is the pair
    of what stands before and after it, 100 bytes together. Pairs that occur twice
    under the same rank are repeated windows.
+
+The anchors of a very common passage are dealt out over several groups. Each group
+settles the windows that repeat within it and hands on one copy of every window, so
+that windows with a single copy in each of several groups are found as well.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logframe.llm.bit_tables import bit_table, in_table
@@ -32,6 +36,8 @@ LENGTH = 200
 HALF = LENGTH // 2
 # Limits of the table of repeated ranks, in bits as a power of two; a full table only lets more anchors into round 2.
 LEAST_BITS, MOST_BITS = 16, 28
+# Anchors of one rank that are compared at once, and common ranks up to which their table, some 50 bytes each, is broadcast.
+GROUP, BROADCAST_RANKS = 100_000, 500_000
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -92,7 +98,7 @@ def _surroundings(table: np.ndarray):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = np.r_[np.arange(-HALF, 0), np.arange(HALF, LENGTH)]
         for batch in batches:
-            for text_id, text in zip(batch["text_id"].to_pylist(), texts(batch["text"])):
+            for text_id, row_id, text in zip(batch["text_id"].to_pylist(), batch["row_id"].to_pylist(), texts(batch["text"])):
                 at, ranks = anchors(text)
                 chosen = in_table(table, ranks) if len(at) else np.empty(0, bool)
                 if not chosen.any():
@@ -105,26 +111,33 @@ def _surroundings(table: np.ndarray):
                     [
                         pa.array(ranks.view(np.int64)),
                         pa.array(np.full(len(at), text_id, np.int64)),
+                        pa.array(np.full(len(at), row_id, np.int64)),
                         pa.array(at.astype(np.int32)),
                         pa.array(np.minimum(len(text) - at - HALF, HALF).astype(np.int32)),
                         pa.array([bytes_around[i : i + LENGTH] for i in range(0, len(bytes_around), LENGTH)], pa.binary()),
                     ],
-                    ["rank", "text_id", "at", "after", "around"],
+                    ["rank", "text_id", "row_id", "at", "after", "around"],
                 )
 
     return emit
 
 
 def _repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spans of repeated windows from anchors sorted by rank."""
-    for frame in whole_groups(_without_copies(frames), ["rank"]):
+    """Spans of repeated windows from anchors sorted by rank and part.
+
+    For ranks in several parts, one span of each different window follows that is not
+    ``settled``: whether it is repeated depends on the other parts.
+    """
+    for frame in whole_groups(_without_copies(frames), ["rank", "part"]):
         ranks = frame["rank"].to_numpy()
         alone = np.r_[True, ranks[1:] != ranks[:-1]] & np.r_[ranks[1:] != ranks[:-1], True]
+        alone &= frame["parts"].to_numpy() == 1
         frame, ranks = frame[~alone], ranks[~alone].view(np.uint64)
         if not len(frame):
             continue
         around = np.frombuffer(b"".join(frame["around"]), np.uint8).reshape(-1, LENGTH)
         at, after = frame["at"].to_numpy(np.int64), frame["after"].to_numpy(np.int64)
+        text_ids, divided = frame["text_id"].to_numpy(), frame["parts"].to_numpy() > 1
         right = np.zeros((HALF + 1, len(frame)), np.uint64)
         for i in range(HALF):
             right[i + 1] = right[i] * _BASE + _BYTE_VALUES[around[:, HALF + i]]
@@ -137,16 +150,21 @@ def _repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             order = np.argsort(pairs)
             same = pairs[order][1:] == pairs[order][:-1]
             repeated[before, inside[order]] = np.r_[False, same] | np.r_[same, False]
+            first = order[np.r_[True, ~same][: len(order)]]
+            first = first[divided[inside[first]]]
+            if len(first):
+                who = inside[first]
+                yield _spans(text_ids[who], at[who] - before, at[who] - before + LENGTH, ranks[who], pairs[first])
         # Runs of repeated windows: from the one furthest before the anchor to the nearest.
         edges = np.diff(np.pad(repeated, ((1, 1), (0, 0))).astype(np.int8), axis=0).T
         (who, nearest), (_, beyond) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-        yield pd.DataFrame(
-            {
-                "text_id": frame["text_id"].to_numpy()[who],
-                "start": at[who] - beyond + 1,
-                "stop": at[who] - nearest + LENGTH,
-            }
-        )
+        yield _spans(text_ids[who], at[who] - beyond + 1, at[who] - nearest + LENGTH)
+
+
+def _spans(text_id: np.ndarray, start: np.ndarray, stop: np.ndarray, rank=None, window=None) -> pd.DataFrame:
+    """Spans as rows; those given with their rank and window hash are not settled."""
+    keys = {name: 0 if key is None else key.view(np.int64) for name, key in (("rank", rank), ("window", window))}
+    return pd.DataFrame({"text_id": text_id, "start": start, "stop": stop, "settled": rank is None, **keys})
 
 
 def _without_copies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,19 +210,36 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     ).withColumn("text_id", F.xxhash64("text"))
-    long_texts = docs.where(F.octet_length("text") >= LENGTH).select("text_id", "text")
+    long_texts = docs.where(F.octet_length("text") >= LENGTH)
+    long_texts = long_texts.select("text_id", F.xxhash64("doc_id", "text_id").alias("row_id"), "text")
 
-    ranks = long_texts.mapInArrow(_ranks, "rank bigint, place bigint").groupBy("rank")
-    repeated = saved(ranks.agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a <> b").select("rank"))
+    ranks = long_texts.select("text_id", "text").mapInArrow(_ranks, "rank bigint, place bigint").groupBy("rank")
+    repeated = ranks.agg(F.min("place").alias("a"), F.max("place").alias("b"), F.count("*").alias("anchors"))
+    repeated = saved(repeated.where("a <> b").select("rank", "anchors"))
     bits = min(max((16 * repeated.count()).bit_length(), LEAST_BITS), MOST_BITS)
     table = bit_table(repeated.select(F.col("rank").alias("value")), bits)
 
-    spans = (
-        long_texts.mapInArrow(_surroundings(table), "rank bigint, text_id bigint, at int, after int, around binary")
-        .repartition("rank")
-        .sortWithinPartitions("rank", "text_id", "at")
-        .mapInPandas(_repeated_windows, "text_id bigint, start int, stop int")
+    common = repeated.where(F.col("anchors") > GROUP)
+    common = common.select("rank", F.ceil(F.col("anchors") / GROUP).cast("int").alias("parts"))
+    if common.count() <= BROADCAST_RANKS:
+        common = F.broadcast(common)
+    shape = "rank bigint, text_id bigint, row_id bigint, at int, after int, around binary"
+    found = saved(
+        long_texts.mapInArrow(_surroundings(table), shape)
+        .join(common, "rank", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod("row_id", "parts").cast("int"))
+        .drop("row_id")
+        .repartition("rank", "part")
+        .sortWithinPartitions("rank", "part", "text_id", "at")
+        .mapInPandas(
+            _repeated_windows, "text_id bigint, start int, stop int, settled boolean, rank bigint, window bigint"
+        )
     )
+    # A window has one row from each part of its rank at most.
+    places = F.count("*").over(Window.partitionBy("rank", "window"))
+    divided = found.where("not settled").withColumn("places", places).where("places > 1")
+    spans = found.where("settled").select("text_id", "start", "stop").union(divided.select("text_id", "start", "stop"))
     copies = long_texts.groupBy("text_id").count().where("count > 1")
     copies = copies.select("text_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop"))
     spans = spans.union(copies).groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 
 from logframe.llm import near_duplicates as near
+from logframe.llm import repeated_passages
 from logframe.llm.components import connected_components
-from logframe.llm.repeated_passages import remove_repeated_passages
 
 
 def _texts(seed):
@@ -55,7 +55,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
-def test_repeated_strings_match_brute_force(spark, documents):
+@pytest.mark.parametrize("group", [100_000, 1])
+def test_repeated_strings_match_brute_force(spark, documents, monkeypatch, group):
+    monkeypatch.setattr(repeated_passages, "GROUP", group)
     rng = random.Random(3)
 
     def letters(n):
@@ -76,5 +78,5 @@ def test_repeated_strings_match_brute_force(spark, documents):
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         kept = bytes(b for b, g in zip(text, gone) if not g)
         expected[doc] = (len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest())
-    rows = remove_repeated_passages(documents(texts)).collect()
+    rows = repeated_passages.remove_repeated_passages(documents(texts)).collect()
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
