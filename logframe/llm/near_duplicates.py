@@ -15,9 +15,13 @@ that never list the pairs of a group of copies:
    lists the allowed errors: all pairs within the distance share an index entry.
 3. The pairs of entries with few classes are listed and confirmed on the full
    shingle sets by joins.
-4. Entries with many classes are compared block against block in the tasks that
-   hold them. There the nearest pairs are confirmed first, and pairs that are
-   connected by then are passed over, so a group yields fewer links than members.
+4. Entries with many classes are dealt out in blocks and confirmed in the tasks
+   that hold them, the nearest pairs first; pairs that are connected by then are
+   passed over, so a group yields fewer links than members. First each block is
+   compared with itself and with the entry's smallest id, which connects most of a
+   group of copies at a cost in proportion to its size. Then blocks are compared
+   with each other, but for those of the entry's largest component, whose members
+   need no more links among themselves.
 """
 
 from __future__ import annotations
@@ -90,13 +94,13 @@ def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.n
     """Pairs of rows of ``frame`` close enough by size and signature, group by group, nearest first.
 
     Rows stand by entry and pair of blocks. A pair that shares several entries is
-    listed under the first of them only.
+    listed under the first of them only, and one that is connected already under none.
     """
-    symbols, sizes = _matrix(frame["symbols"]), frame["n_shingles"].to_numpy()
+    symbols, sizes, joined = _matrix(frame["symbols"]), frame["n_shingles"].to_numpy(), frame["component"].to_numpy()
     blocks, key = frame["block"].to_numpy(), frame[["entry", "low", "high"]].to_numpy()
 
     def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        across = (key[left, 1] == key[left, 2]) | (blocks[left] != blocks[right])
+        across = ((key[left, 1] == key[left, 2]) | (blocks[left] != blocks[right])) & (joined[left] != joined[right])
         small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
         keep = across & (100 * small >= similarity_pct * large)
         left, right = left[keep], right[keep]
@@ -182,6 +186,47 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFr
     )
 
 
+def _blocks(rows: str) -> str:
+    return f"cast(ceil({rows} / {BLOCK}) as int)"
+
+
+def _within_blocks(many: DataFrame) -> DataFrame:
+    """Each member of an entry in its own block; the entry's smallest id is in all of them."""
+    return (
+        many.withColumn("blocks", F.expr(_blocks("members")))
+        .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
+        .withColumn("low", F.explode(F.expr("if(doc_id = smallest, sequence(0, blocks - 1), array(block))")))
+        .withColumn("high", F.col("low"))
+    )
+
+
+def _across_blocks(many: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of entries with several blocks under every pair of blocks that may hold a new link.
+
+    An entry's largest component has blocks of its own, which are not paired with
+    each other. An entry that is one component has no pair left.
+    """
+    several = many.where(F.col("members") > BLOCK).drop("component").join(stars.toDF("doc_id", "component"), "doc_id", "left")
+    several = several.withColumn("component", F.coalesce("component", "doc_id"))
+    largest = several.groupBy("entry", "component").agg(F.count("*").alias("size"))
+    largest = largest.groupBy("entry").agg(F.max(F.struct("size", "component")).alias("largest"))
+    return (
+        several.join(largest, "entry")
+        .where("members > largest.size")
+        .withColumn("in_largest", F.col("component") == F.col("largest.component"))
+        .withColumn("ours", F.expr(_blocks("largest.size")))
+        .withColumn("others", F.expr(_blocks("(members - largest.size)")))
+        .withColumn("block", F.expr("cast(if(in_largest, pmod(xxhash64(doc_id), ours), ours + pmod(xxhash64(doc_id), others)) as int)"))
+        .withColumn("other", F.explode(F.expr("sequence(if(in_largest, ours, 0), ours + others - 1)")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+
+def _stars(components: DataFrame) -> DataFrame:
+    """Links from each node to its component's smallest node."""
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
@@ -203,7 +248,7 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
         .select("set_key", "first.*")
     )
     entries = classes.mapInArrow(_index_entries, "entry bigint, doc_id bigint")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("members")).where("members > 1")
+    shared = entries.groupBy("entry").agg(F.count("*").alias("members"), F.min("doc_id").alias("smallest")).where("members > 1")
     members = saved(entries.join(shared, "entry"))
     # Rows that repeat an id count as one document, so one of their sets is enough.
     wanted = members.select("doc_id").distinct()
@@ -211,23 +256,22 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
     sets = saved(sets.dropDuplicates(["doc_id"]))
 
     described = members.join(classes.select("doc_id", "n_shingles", "symbols"), "doc_id")
-    few = described.where(F.col("members") <= FEW).withColumns({c: F.lit(0) for c in ("low", "high", "block")})
-    many = (
-        described.where(F.col("members") > FEW)
-        .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
-        .withColumn("block", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .join(sets, "doc_id")
-    )
+    described = described.withColumn("component", F.col("doc_id"))
 
-    def by_group(rows: DataFrame) -> DataFrame:
+    def by_group(rows: DataFrame, *more: str) -> DataFrame:
         groups = ["entry", "low", "high"]
-        return rows.drop("members", "blocks", "other").repartition(*groups).sortWithinPartitions(*groups, "doc_id")
+        rows = rows.select(*groups, "block", "doc_id", "n_shingles", "symbols", "component", *more)
+        return rows.repartition(*groups).sortWithinPartitions(*groups, "doc_id")
 
+    def confirmed_in_tasks(rows: DataFrame) -> DataFrame:
+        rows = by_group(rows.join(sets, "doc_id"), "shingles")
+        return rows.mapInPandas(_confirmed_links(similarity_pct), "a bigint, b bigint")
+
+    few = described.where(F.col("members") <= FEW).withColumns({c: F.lit(0) for c in ("low", "high", "block")})
     pairs = by_group(few).mapInPandas(_listed_pairs(similarity_pct), "a bigint, b bigint")
-    links = by_group(many).mapInPandas(_confirmed_links(similarity_pct), "a bigint, b bigint")
-    links = _confirmed(pairs, sets, similarity_pct).union(links)
+    many = described.where(F.col("members") > FEW)
+    stars = saved(_stars(connected_components(confirmed_in_tasks(_within_blocks(many)))))
+    links = _confirmed(pairs, sets, similarity_pct).union(stars).union(confirmed_in_tasks(_across_blocks(many, stars)))
     component = connected_components(links).toDF("class_id", "component")
 
     classes = classes.select("set_key", F.col("doc_id").alias("class_id")).join(component, "class_id", "left")

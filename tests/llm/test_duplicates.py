@@ -30,10 +30,10 @@ def _shingles(text):
     return set(zip(*(words[i:] for i in range(5)))) if len(words) >= 5 else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("few", [32, 2])
-def test_links_match_brute_force(spark, documents, monkeypatch, few):
+@pytest.mark.parametrize("few, block", [(32, 1000), (2, 7), (1, 2)])
+def test_links_match_brute_force(spark, documents, monkeypatch, few, block):
     monkeypatch.setattr(near, "FEW", few)
-    monkeypatch.setattr(near, "BLOCK", 7)
+    monkeypatch.setattr(near, "BLOCK", block)
     texts = _texts(1)
     sets = [_shingles(text) for text in texts]
     root = list(range(len(texts)))
