@@ -31,8 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group of near-duplicates, linked from a similarity of 80 percent."""
+    return _without(docs, near_duplicates(docs, 80).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -7,12 +7,13 @@ that never list the pairs of a group of copies:
 1. Each text becomes a signature of 128 symbols, the low 16 bits of its smallest
    shingle hash under 128 hash functions. Documents with the same set form one
    class, and only the class's smallest id takes part from here on.
-2. Two sets of similarity 0.85 differ in a given symbol with probability 0.15, so
-   in more than 15 of the first 32 symbols about three times in a million. The 32
-   symbols are split into 8 chunks of 4. By the pigeonhole principle, signatures
-   at distance 15 or less agree in some chunk but for one symbol at most. Each
-   chunk is therefore indexed four times, each time leaving out one symbol, which
-   lists the allowed errors: all pairs within the distance share an index entry.
+2. The first 32 symbols are split into 8 chunks of 4. By the pigeonhole principle,
+   signatures that differ in 15 of them or fewer agree in some chunk but for one
+   symbol at most, and most of those that differ in a few more do so too. Two sets
+   of similarity 0.8 differ in a given symbol with probability 0.2, so all their
+   chunks have two errors or more about once in 900,000 pairs. Each chunk is
+   therefore indexed four times, each time leaving out one symbol, which lists the
+   allowed errors.
 3. The pairs of entries with few classes are listed and confirmed on the full
    shingle sets by joins.
 4. Entries with many classes are dealt out in blocks and confirmed in the tasks
@@ -27,6 +28,7 @@ that never list the pairs of a group of copies:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -41,14 +43,26 @@ from logframe.llm.words import mix, shingle_set
 
 SYMBOLS = 128
 INDEXED, CHUNK = 32, 4
-# Largest distances within the indexed and the full signature; a pair at similarity 0.85 exceeds one about once in 300,000.
-INDEXED_DISTANCE, FULL_DISTANCE = 15, 42
+# Lowest similarity in percent at which the index still finds practically all pairs.
+LEAST_SIMILARITY = 80
+# Chance that a pair at the threshold is further apart than the distance up to which signatures are compared in full.
+TOO_FAR = 2e-7
 # Classes of an entry up to which its pairs are listed, and those in a block of a larger one.
 FEW, BLOCK = 32, 1000
 
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def largest_distance(symbols: int, similarity_pct: int) -> int:
+    """The number of differing symbols that two sets of this similarity exceed with a chance of ``TOO_FAR`` at most."""
+    differ = 1 - similarity_pct / 100
+    beyond, distance = 1.0, -1
+    while beyond > TOO_FAR:
+        distance += 1
+        beyond -= comb(symbols, distance) * differ**distance * (1 - differ) ** (symbols - distance)
+    return distance
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The 16-bit MinHash symbols of a non-empty set of shingle hashes."""
     lowest = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
@@ -97,6 +111,7 @@ def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.n
     listed under the first of them only, and one that is connected already under none.
     """
     symbols, sizes, joined = _matrix(frame["symbols"]), frame["n_shingles"].to_numpy(), frame["component"].to_numpy()
+    indexed_distance, full_distance = (largest_distance(n, similarity_pct) for n in (INDEXED, SYMBOLS))
     blocks, key = frame["block"].to_numpy(), frame[["entry", "low", "high"]].to_numpy()
 
     def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,10 +126,10 @@ def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.n
             errors = differ.sum(axis=2)
             chunk = (errors <= 1).argmax(axis=1)
             out = differ[np.arange(len(a)), chunk].argmax(axis=1)
-            keep = (key[a, 0] >> 48 == chunk * CHUNK + out) & (errors.sum(axis=1) <= INDEXED_DISTANCE)
+            keep = (key[a, 0] >> 48 == chunk * CHUNK + out) & (errors.sum(axis=1) <= indexed_distance)
             a, b = a[keep], b[keep]
             distance = (symbols[a] != symbols[b]).sum(axis=1)
-            keep = distance <= FULL_DISTANCE
+            keep = distance <= full_distance
             found.append((a[keep], b[keep], distance[keep]))
         left, right, distance = (np.concatenate(part) for part in zip(*found))
         order = np.argsort(distance, kind="stable")
@@ -231,15 +246,15 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, kept``.
 
     ``similarity_pct`` is the Jaccard similarity in percent from which two
-    documents are linked, 85 or more (the signature distances are set for 85).
+    documents are linked, 80 or more.
     ``component_id`` is the smallest ``doc_id`` that links lead to and ``kept``
     marks that document. Empty and NULL texts have no shingles and no links. Rows
     with a NULL ``doc_id`` are returned with a NULL component and are kept. Rows
     that repeat an id are one document and share its result. Other columns are
     not used.
     """
-    if similarity_pct < 85:
-        raise ValueError("the signature distances guarantee pairs from a similarity of 85 percent")
+    if similarity_pct < LEAST_SIMILARITY:
+        raise ValueError(f"the index finds pairs from a similarity of {LEAST_SIMILARITY} percent")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = saved(docs.mapInArrow(_sign, "doc_id bigint, n_shingles bigint, set_key binary, symbols binary"))
     usable = signed.where("doc_id is not null and n_shingles > 0")

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from logframe.llm import near_duplicates as near
 from logframe.llm import repeated_passages
 from logframe.llm.components import connected_components
@@ -30,8 +31,8 @@ def _shingles(text):
     return set(zip(*(words[i:] for i in range(5)))) if len(words) >= 5 else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("few, block", [(32, 1000), (2, 7), (1, 2)])
-def test_links_match_brute_force(spark, documents, monkeypatch, few, block):
+@pytest.mark.parametrize("few, block, similarity", [(32, 1000, 85), (2, 7, 85), (1, 2, 85), (32, 1000, 80), (2, 7, 80)])
+def test_links_match_brute_force(spark, documents, monkeypatch, few, block, similarity):
     monkeypatch.setattr(near, "FEW", few)
     monkeypatch.setattr(near, "BLOCK", block)
     texts = _texts(1)
@@ -41,14 +42,21 @@ def test_links_match_brute_force(spark, documents, monkeypatch, few, block):
         for a in range(len(texts)):
             for b in range(a):
                 shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 85 * len(sets[a] | sets[b]):
+                if shared and 100 * shared >= similarity * len(sets[a] | sets[b]):
                     root[a] = root[b] = min(root[a], root[b])
-    rows = near.near_duplicates(documents(texts)).collect()
+    rows = near.near_duplicates(documents(texts), similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))
     }
 
 
+def test_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark, documents):
+    words = [f"word{i}" for i in range(100)]
+    edited = [w if i not in (30, 60) else "changed" for i, w in enumerate(words)]  # 86 of 106 shingles are shared.
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents([" ".join(words), " ".join(edited), "another text"]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
