@@ -1,15 +1,16 @@
-"""Benchmark items in training documents: rare word runs as seeds, local alignment as proof.
-
-Every run of three words of an item is a seed if two of its words are rare in the
-corpus. A fixed-size bit table of the seeds goes to all tasks and picks the
-passages around possible seeds out of the documents, so only those are joined with
-the items. A Smith-Waterman alignment of words then scores how much of the item a
-passage repeats, with changed, missing and added words counted against it.
+"""Benchmark items in training documents: word runs as seeds, local alignment as proof.
+
+Every run of three words of an item is a seed, so a copy is found by any three
+neighbouring words that it has left. A fixed-size bit table of the seeds goes to all
+tasks and picks the passages around possible seeds out of the documents, so only
+those are joined with the items. A Smith-Waterman alignment of words then scores how
+much of the item a passage repeats, with changed, missing and added words counted
+against it. Passages that hold too few of an item's words to reach the least score
+are not aligned, so runs that stand in many documents cost little.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,6 @@ from logframe.llm.frames import saved, texts
 from logframe.llm.words import plain_words, run_hashes, word_hashes
 
 SEED_WORDS = 3
-# A word is common if more than this share of the documents holds it.
-COMMON = 0.01
 # Words kept on both sides of a seed; seeds closer than that share a passage.
 MARGIN = 64
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
@@ -52,33 +51,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / (MATCH * len(item)))
 
 
-def _word_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each seed of each item with its words."""
+def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for item, text in zip(batch["item_id"].to_pylist(), texts(batch["text"])):
-            hashes = word_hashes(_words(text))
-            seeds = run_hashes(hashes, SEED_WORDS).view(np.int64)
-            if len(seeds):
-                words = np.lib.stride_tricks.sliding_window_view(hashes.view(np.int64), SEED_WORDS)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([item] * len(seeds), pa.int64()), pa.array(seeds), pa.array(list(words), pa.list_(pa.int64()))],
-                    ["item_id", "seed", "words"],
-                )
-
-
-def _document_counts(table: np.ndarray):
-    """Per batch, the number of documents that hold each word that the bit table knows."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text in texts(batch["text"]):
-                hashes = word_hashes(list(set(_words(text))))
-                counts.update(hashes[in_table(table, hashes)].view(np.int64).tolist())
-            columns = [pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "documents"])
-
-    return count
+            seeds = np.unique(run_hashes(word_hashes(_words(text)), SEED_WORDS)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([item] * len(seeds), pa.int64()), pa.array(seeds)], ["item_id", "seed"])
 
 
 def _passages(table: np.ndarray):
@@ -106,12 +83,19 @@ def _passages(table: np.ndarray):
     return cut
 
 
-def _alignments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        items, passages = (batch[c].to_pylist() for c in ("item", "passage"))
-        scores = [align(np.array(i), np.array(p)) for i, p in zip(items, passages)]
-        columns = [batch["doc_id"], batch["item_id"], batch["start"], pa.array(scores, pa.float64())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "score"])
+def _alignments(least_score: float):
+    """The score of each pair of item and passage; 0 where the words in common cannot reach the least score."""
+
+    def score(item: np.ndarray, passage: np.ndarray) -> float:
+        return align(item, passage) if np.isin(item, passage).sum() >= least_score * len(item) else 0.0
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [score(i.values.to_numpy(), p.values.to_numpy()) for i, p in zip(batch["item"], batch["passage"])]
+            columns = [batch["doc_id"], batch["item_id"], batch["start"], pa.array(found, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "score"])
+
+    return scores
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +108,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     """``doc_id, item_id, score, start``: every benchmark item that a document repeats, whole or edited.
 
     ``score`` is 1 for an exact copy and ``start`` the word at which the passage
-    compared begins. Clean documents give no row. An item in which no run of words
-    is rare keeps all its seeds. Items of fewer than three words, NULL and empty
+    compared begins. Clean documents give no row. Items of fewer than three words, NULL and empty
     texts and rows with a NULL id match nothing. Repeated rows count once. Other
     columns are not used.
     """
@@ -134,26 +117,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id is not null and text is not null").distinct()
 
-    seeds = saved(items.mapInArrow(_word_seeds, "item_id bigint, seed bigint, words array<bigint>"))
-    words = bit_table(seeds.select(F.explode("words").alias("value")), TABLE_BITS)
-    counts = docs.select("text").mapInArrow(_document_counts(words), "word bigint, documents bigint")
-    common = counts.groupBy("word").agg(F.sum("documents").alias("documents"))
-    common = common.where(F.col("documents") > COMMON * docs.count()).select("word", F.lit(1).alias("common"))
-    rarity = (
-        seeds.select("item_id", "seed", F.explode("words").alias("word"))
-        .join(common, "word", "left")
-        .groupBy("item_id", "seed")
-        .agg((F.count("common") * SEED_WORDS < 2 * F.count("*")).alias("rare"))
-    )
-    has_rare = rarity.groupBy("item_id").agg(F.max("rare").alias("has_rare"))
-    chosen = saved(rarity.join(has_rare, "item_id").where("rare or not has_rare").select("item_id", "seed"))
-
-    table = bit_table(chosen.select(F.col("seed").alias("value")), TABLE_BITS)
+    seeds = saved(items.mapInArrow(_item_seeds, "item_id bigint, seed bigint"))
+    table = bit_table(seeds.select(F.col("seed").alias("value")), TABLE_BITS)
     shape = "doc_id bigint, start bigint, passage array<bigint>, seeds array<bigint>"
     passages = saved(docs.mapInArrow(_passages(table), shape))
     pairs = (
         passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
-        .join(chosen, "seed")
+        .join(seeds, "seed")
         .select("doc_id", "start", "item_id")
         .distinct()
     )
@@ -162,7 +132,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
         pairs.join(passages.select("doc_id", "start", "passage").distinct(), ["doc_id", "start"])
         .join(described, "item_id")
         .select("doc_id", "item_id", "start", "item", "passage")
-        .mapInArrow(_alignments, "doc_id bigint, item_id bigint, start bigint, score double")
+        .mapInArrow(_alignments(least_score), "doc_id bigint, item_id bigint, start bigint, score double")
         .where(F.col("score") >= least_score)
         .groupBy("doc_id", "item_id")
         .agg(F.max("score").alias("score"), F.min("start").alias("start"))

@@ -89,6 +89,18 @@ def test_edited_benchmark_items_are_found(spark, documents):
     assert [r.doc_id for r in decontamination.benchmark_matches(documents(texts), benchmark).collect()] == [7]
 
 
+@pytest.mark.parametrize("copies, others", [(30, 400), (3, 20)])
+def test_partial_copies_are_found_however_many_there_are(spark, documents, copies, others):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    item = rng.sample(words, 40)
+    texts = [" ".join(rng.choices(words, k=60) + item[:30] + rng.choices(words, k=60)) for _ in range(copies)]
+    texts += [" ".join(rng.choices(words, k=150)) for _ in range(others)] + [" ".join(item)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(documents(texts), benchmark).collect()
+    assert sorted(r.doc_id for r in found) == [*range(copies), copies + others]
+
+
 @pytest.mark.parametrize(
     "classify, label, least", [(quality.classify_quality, "quality", 0.98), (toxicity.classify_toxicity, "toxic", 0.9)]
 )
