@@ -23,8 +23,10 @@ from logframe.llm.frames import saved, texts
 from logframe.llm.words import plain_words, run_hashes, word_hashes
 
 SEED_WORDS = 3
-# Words kept on both sides of a seed; seeds closer than that share a passage.
+# Words kept on both sides of a seed at least; longer items double it until their longest alignment fits.
 MARGIN = 64
+# Word hashes of passages that a task collects before it hands them on.
+HELD_WORDS = 1 << 20
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 # Share of the best possible alignment from which a document counts as contaminated.
 LEAST_SCORE = 0.5
@@ -51,34 +53,69 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return float(best / (MATCH * len(item)))
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for item, text in zip(batch["item_id"].to_pylist(), texts(batch["text"])):
-            seeds = np.unique(run_hashes(word_hashes(_words(text)), SEED_WORDS)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([item] * len(seeds), pa.int64()), pa.array(seeds)], ["item_id", "seed"])
+def margin(words: int, least_score: float) -> int:
+    """Words on each side of a seed that hold every alignment through it with an item of ``words`` words.
+
+    Added words cost ``GAP`` each, which limits how many an alignment can have.
+    """
+    longest = words * (1 + (1 - least_score) * MATCH / -GAP)
+    wide = MARGIN
+    while wide < longest:
+        wide *= 2
+    return wide
+
+
+def _item_seeds(least_score: float):
+    """Each seed of each item with the margin that the item needs."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(batch["item_id"].to_pylist(), texts(batch["text"])):
+                hashes = word_hashes(_words(text))
+                runs = np.unique(run_hashes(hashes, SEED_WORDS)).view(np.int64)
+                same = [pa.array([x] * len(runs), pa.int64()) for x in (item, margin(len(hashes), least_score))]
+                yield pa.RecordBatch.from_arrays([same[0], pa.array(runs), same[1]], ["item_id", "seed", "margin"])
+
+    return seeds
 
 
-def _passages(table: np.ndarray):
-    """The stretches of each document around possible seeds, as word hashes with the seeds in them."""
+def _passages(tables: dict[int, np.ndarray]):
+    """The stretches of each document around possible seeds, as word hashes with the seeds and their places in them.
+
+    ``tables`` has a bit table of the seeds for each margin. Stretches that overlap are one passage.
+    """
+    many = pa.list_(pa.int64())
+    kinds = {"doc_id": pa.int64(), "start": pa.int64(), "passage": many, "seeds": many, "places": many}
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [[] for _ in kinds]
+        return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds.values())], [*kinds])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.bitwise_or.reduce([*tables.values()])
         for batch in batches:
-            ids, starts, words, seeds = [], [], [], []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts(batch["text"])):
                 hashes = word_hashes(_words(text))
                 runs = run_hashes(hashes, SEED_WORDS)
-                at = np.flatnonzero(in_table(table, runs)) if len(runs) else runs
-                for group in np.split(at, np.flatnonzero(np.diff(at) > MARGIN) + 1) if len(at) else []:
-                    ids.append(doc_id)
-                    starts.append(max(0, int(group[0]) - MARGIN))
+                at = np.flatnonzero(in_table(table, runs))
+                if not len(at):
+                    continue
+                seeds, wide = runs[at], np.zeros(len(at), np.int64)
+                for words in sorted(tables):
+                    wide[in_table(tables[words], seeds)] = words
+                order = np.argsort(at - wide, kind="stable")
+                starts, ends = np.maximum(at - wide, 0)[order], np.maximum.accumulate((at + SEED_WORDS + wide)[order])
+                for group in np.split(np.arange(len(at)), np.flatnonzero(starts[1:] > ends[:-1]) + 1):
+                    start, inside = int(starts[group[0]]), order[group]
                     # A copy, so that the hashes of the whole text can go.
-                    words.append(hashes[starts[-1] : group[-1] + SEED_WORDS + MARGIN].view(np.int64).copy())
-                    seeds.append(np.unique(runs[group]).view(np.int64))
-            many = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(words, many), pa.array(seeds, many)],
-                ["doc_id", "start", "passage", "seeds"],
-            )
+                    passage = hashes[start : ends[group[-1]]].view(np.int64).copy()
+                    rows.append((doc_id, start, passage, seeds[inside].view(np.int64), at[inside] - start))
+                    held += len(passage)
+                if held >= HELD_WORDS:
+                    yield batch_of(rows)
+                    rows, held = [], 0
+            yield batch_of(rows)
 
     return cut
 
@@ -117,19 +154,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id is not null and text is not null").distinct()
 
-    seeds = saved(items.mapInArrow(_item_seeds, "item_id bigint, seed bigint"))
-    table = bit_table(seeds.select(F.col("seed").alias("value")), TABLE_BITS)
-    shape = "doc_id bigint, start bigint, passage array<bigint>, seeds array<bigint>"
-    passages = saved(docs.mapInArrow(_passages(table), shape))
+    seeds = saved(items.mapInArrow(_item_seeds(least_score), "item_id bigint, seed bigint, margin bigint"))
+    # Margins double, so there are few of them.
+    margins = {MARGIN} | {row.margin for row in seeds.select("margin").distinct().collect()}
+    tables = {m: bit_table(seeds.where(F.col("margin") == m).select(F.col("seed").alias("value")), TABLE_BITS) for m in margins}
+    shape = "doc_id bigint, start bigint, passage array<bigint>, seeds array<bigint>, places array<bigint>"
+    passages = saved(docs.mapInArrow(_passages(tables), shape))
+    # An item is compared with the part of a passage that its own seeds reach.
     pairs = (
-        passages.select("doc_id", "start", F.explode("seeds").alias("seed"))
+        passages.select("doc_id", "start", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
         .join(seeds, "seed")
-        .select("doc_id", "start", "item_id")
-        .distinct()
+        .groupBy("doc_id", "start", "item_id")
+        .agg(
+            F.greatest(F.min(F.expr("place - margin")), F.lit(0)).cast("int").alias("first"),
+            F.max(F.expr(f"place + margin + {SEED_WORDS}")).cast("int").alias("end"),
+        )
     )
     described = items.mapInArrow(_item_words, "item_id bigint, item array<bigint>")
     return (
         pairs.join(passages.select("doc_id", "start", "passage").distinct(), ["doc_id", "start"])
+        .withColumns({"passage": F.expr("slice(passage, first + 1, end - first)"), "start": F.expr("start + first")})
         .join(described, "item_id")
         .select("doc_id", "item_id", "start", "item", "passage")
         .mapInArrow(_alignments(least_score), "doc_id bigint, item_id bigint, start bigint, score double")

@@ -101,6 +101,21 @@ def test_partial_copies_are_found_however_many_there_are(spark, documents, copie
     assert sorted(r.doc_id for r in found) == [*range(copies), copies + others]
 
 
+def test_long_items_are_compared_whole(spark, documents):
+    rng = random.Random(7)
+    item = [f"word{i}" for i in range(600)]
+    edited = [w if i % 6 else f"new{i}" for i, w in enumerate(item)]
+    # Here three neighbouring words of the item are left in one place only.
+    alone = [x for i in range(0, 600, 2) for x in (*item[i : i + 2], f"added{i}")]
+    alone[450:453] = item[300:303]
+    texts = [" ".join(item), " ".join(edited), " ".join(alone), " ".join(rng.choices(item, k=600))]
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "a short item")], "item_id bigint, text string")
+    found = {r.doc_id: r.score for r in decontamination.benchmark_matches(documents(texts), benchmark).collect()}
+    words = {word: i for i, word in enumerate({w for text in texts for w in text.split()})}
+    numbers = [np.array([words[w] for w in text.split()]) for text in texts]
+    assert found == {i: pytest.approx(decontamination.align(numbers[0], numbers[i])) for i in range(3)}
+
+
 @pytest.mark.parametrize(
     "classify, label, least", [(quality.classify_quality, "quality", 0.98), (toxicity.classify_toxicity, "toxic", 0.9)]
 )
