@@ -33,8 +33,8 @@ NOTICE_PHRASES = {
     "public domain": "public-domain",
 }
 TAGS = ("spdx license identifier", "licensed under")
-_TAG = re.compile(r"(?:spdx-license-identifier\s*:|licensed\s+under(?:\s+the)?)[ \t]*([^\n]*)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[a-z0-9][a-z0-9.+-]*", re.IGNORECASE)
+_TAG = re.compile(r"(?:spdx-license-identifier\s*:|licensed\s+under(?:\s+the)?)", re.IGNORECASE)
+_TOKEN = re.compile(r"[()\n]|[a-z0-9][a-z0-9.+-]*", re.IGNORECASE)
 
 # How much a licence restricts reuse, from 0 (not at all) to 1 (no reuse), by the start of its identifier.
 RESTRICTION = {
@@ -51,13 +51,13 @@ def restriction(licence: str) -> float | None:
     return RESTRICTION[max(known, key=len)] if known else None
 
 
-def read_expression(text: str) -> tuple[set[str], float] | None:
-    """The licences named in the expression at the start of ``text``, and how restrictive it is as a whole.
+def read_expression(text: str, start: int = 0) -> tuple[set[str], float] | None:
+    """The licences named in the expression at ``start`` of ``text``, and how restrictive it is as a whole.
 
     ``or`` leaves the choice, so the milder side counts; ``and`` demands both, so
     the stricter one does; ``with`` grants an exception, which halves the
-    restriction. Reading stops at the first thing that does not fit. Returns None
-    if no known licence stands there.
+    restriction. Reading stops at the end of the line and at the first thing that
+    does not fit. Returns None if no known licence stands there.
     """
     values: list[float] = []
     operators: list[str] = []
@@ -68,8 +68,10 @@ def read_expression(text: str) -> tuple[set[str], float] | None:
         values.append(left / 2 if operator == "with" else max(left, right) if operator == "and" else min(left, right))
 
     expects_name = True
-    for token in _TOKEN.findall(text):
-        token = token.lower().rstrip(".")
+    for match in _TOKEN.finditer(text, start):
+        token = match[0].lower().rstrip(".")
+        if token == "\n":
+            break
         if expects_name and token == "(":
             operators.append(token)
         elif expects_name:
@@ -127,8 +129,9 @@ def scan(text: bytes) -> tuple:
     labels |= base
     score = max((RESTRICTION[label] for label in labels), default=0.0)
     if tagged:
-        for match in _TAG.finditer(text.decode(errors="replace")):
-            if found := read_expression(match[1]):
+        original = text.decode(errors="replace")
+        for match in _TAG.finditer(original):
+            if found := read_expression(original, match.end()):
                 labels |= found[0]
                 score = max(score, found[1])
     joined = [",".join(sorted(x)) for x in (base, labels)]

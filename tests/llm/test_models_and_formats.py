@@ -70,6 +70,11 @@ def test_licence_phrases_are_counted_by_word():
     assert licences.scan(text) == (15, 3, 0, 8, "cc-by,gpl,reserved", "cc-by,gpl,mit,reserved", 1.0)
 
 
+def test_every_licence_expression_of_a_line_is_read():
+    text = b"SPDX-License-Identifier: MIT, then SPDX-License-Identifier: GPL-3.0-only and licensed under the\nISC"
+    assert licences.scan(text)[-2:] == ("gpl-3.0-only,mit", 0.7)
+
+
 def test_alignment_of_edited_copies():
     item = np.arange(40)
     passage = np.r_[np.arange(100, 150), item[:10], 999, item[11:25], item[27:], np.arange(200, 260)]
