@@ -49,4 +49,4 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
-    return sharding.assign_shards(read_table(spark, root, "documents").select("doc_id")).select("row.doc_id", "slot", "shard")
+    return sharding.assign_shards(read_table(spark, root, "documents")).select("row.doc_id", "slot", "shard")

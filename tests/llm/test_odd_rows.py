@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logframe.llm import (
-    chat, decontamination, licences, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, toxicity,
+    chat, decontamination, jobs, licences, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding, toxicity,
 )
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -59,6 +59,12 @@ def test_benchmark_and_odd_documents(spark, odd):
     assert decontamination.benchmark_matches(odd.where("false"), items).count() == 0
 
 
+def test_documents_without_an_id_are_spread_over_shards(spark, scratch):
+    rows = spark.range(200).select(F.lit(None).cast("bigint").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    rows.write.parquet(f"{scratch}/documents.parquet")
+    assert jobs.document_shards(spark, scratch).select("shard").distinct().count() > 30
+
+
 def test_chat_without_rows(spark):
     empty = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
     assert chat.conversation_digests(chat.chat_examples(empty)).count() == 0
