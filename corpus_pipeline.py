@@ -7,7 +7,7 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logframe.llm.decontamination import benchmark_matches
@@ -19,25 +19,37 @@ from logframe.sources.tables import read_table
 from logframe.sources.workspace import run_folder
 
 
+def _key(docs: DataFrame) -> Column:
+    """``doc_id``, or where it is NULL a number from 2 ** 62 on made of all columns, so rows with an id are kept first."""
+    hashed = F.shiftrightunsigned(F.xxhash64(F.to_json(F.struct(*docs.columns))), 2) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("bigint"), hashed)
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of every row, with a key for an id."""
+    return docs.select(_key(docs).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; rows with a NULL id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose key is a ``doc_id`` of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("dropped_key")).distinct()
+    return docs.join(keys, _key(docs) == F.col("dropped_key"), "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scored = classify_quality(docs, read_table(spark, root, "labels"))
+    scored = classify_quality(_keyed(docs), read_table(spark, root, "labels"))
     return _without(docs, scored.where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, linked from a similarity of 80 percent."""
-    return _without(docs, near_duplicates(docs, 80).where("not kept"))
+    return _without(docs, near_duplicates(_keyed(docs), 80).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that repeat a benchmark item."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, root, "benchmark")))
+    return _without(docs, benchmark_matches(_keyed(docs), read_table(spark, root, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from logframe.llm import near_duplicates as near
@@ -57,6 +58,13 @@ def test_corpus_keeps_one_of_two_texts_that_are_four_fifths_alike(spark, documen
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
 
 
+def test_corpus_drops_copies_without_an_id(spark, documents):
+    docs = documents(["one two three four five six", "one two three four five six", "another text"])
+    docs = docs.withColumn("doc_id", F.expr("nullif(nullif(doc_id, 1), 2)"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id is None, r.text) for r in kept) == [(False, "one two three four five six"), (True, "another text")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
