@@ -31,15 +31,15 @@ def parse_json(col, schema) -> Column:
 
     Keys outside the schema are ignored; absent keys and JSON nulls give NULL
     fields. Text that is not exactly one JSON object gives NULL: cut-off text, text
-    before or after the object, several objects, single-quoted strings. The text is
-    read as an array of one element, because the parser ignores what follows a
-    complete value.
+    before or after the object, several objects, single-quoted strings. The parser
+    ignores what follows a complete value, so the text is read as the first of two
+    array elements: only if the second, a marker, is found was all of the text read.
     """
-    wrapped = F.concat(F.lit("["), as_col(col), F.lit("]"))
-    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    wrapped = F.concat(F.lit("["), as_col(col), F.lit(',{"_lf_end":true}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{schema}, _lf_end boolean>>", {"allowSingleQuotes": "false"})
     # The parse is named once, inside an array, so that it also runs once.
-    single = F.filter(F.array(parsed), lambda found: F.size(found) == 1)
-    return F.get(F.flatten(single), F.lit(0))
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & F.get(found, F.lit(1)).getField("_lf_end"))
+    return F.get(F.transform(whole, lambda found: F.get(found, F.lit(0)).dropFields("_lf_end")), F.lit(0))
 
 
 def promote_json_fields(df, col, schema, fields, keep=()):

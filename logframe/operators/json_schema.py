@@ -28,6 +28,8 @@ SCALAR_TYPES = (
     ("DATE", "string"),
     ("TIMESTAMP", "string"),
 )
+# Holds where an even number of backticks follows, which is outside of quoted names.
+UNQUOTED = r"(?=(?:[^`]*`[^`]*`)*[^`]*$)"
 
 
 def variant_type_to_column_type(col) -> Column:
@@ -37,16 +39,19 @@ def variant_type_to_column_type(col) -> Column:
     with a fraction, also a zero one, are decimals there and become ``double``, as
     do whole numbers too large for ``bigint``. Names in backticks may hold anything.
     """
+    rules = [
+        (r"(, )?(`([^`]|``)*`|[^<>,: `]+): VOID", ""),
+        (r"<, ", "<"),
+        (r"DECIMAL\(\d+,\d+\)", "double"),
+        (r"OBJECT<", "struct<"),
+        (r"ARRAY<", "array<"),
+        *[(r"(?<=^|[<:] ?)" + variant_name + r"(?=$|[>,])", column_name) for variant_name, column_name in SCALAR_TYPES],
+        (r"(?<=[:,]) ", ""),
+    ]
     t = as_col(col)
-    t = F.regexp_replace(t, r"(, )?(`([^`]|``)*`|[^<>,: `]+): VOID", "")
-    t = F.regexp_replace(t, r"<, ", "<")
-    t = F.regexp_replace(t, r"DECIMAL\(\d+,\d+\)", "double")
-    t = F.regexp_replace(t, r"OBJECT<", "struct<")
-    t = F.regexp_replace(t, r"ARRAY<", "array<")
-    for variant_name, column_name in SCALAR_TYPES:
-        t = F.regexp_replace(t, r"(?<=^|[<:] ?)" + variant_name + r"(?=$|[>,])", column_name)
-    t = F.regexp_replace(t, r": ", ":")
-    return F.regexp_replace(t, r", ", ",")
+    for pattern, replacement in rules:
+        t = F.regexp_replace(t, pattern + UNQUOTED, replacement)
+    return t
 
 
 def infer_json_fields(df: DataFrame, col) -> DataFrame:
@@ -54,10 +59,10 @@ def infer_json_fields(df: DataFrame, col) -> DataFrame:
 
     NULL texts, malformed text and JSON that is not an object are skipped.
     """
-    # As an array of one element, text around or after the object makes the whole malformed.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), as_col(col), F.lit("]"))).try_cast("array<variant>")
-    single = df.select(wrapped.alias("_lf_v")).where(F.size("_lf_v") == 1)
-    entries = single.select(F.explode(F.col("_lf_v")[0].try_cast("map<string,variant>")).alias("field", "_lf_value"))
+    # Only if the marker is found as the second element was all of the text read as the first.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), as_col(col), F.lit(',"_lf_end"]'))).try_cast("array<variant>")
+    whole = df.select(wrapped.alias("_lf_v")).where((F.size("_lf_v") == 2) & (F.col("_lf_v")[1].try_cast("string") == "_lf_end"))
+    entries = whole.select(F.explode(F.col("_lf_v")[0].try_cast("map<string,variant>")).alias("field", "_lf_value"))
     merged = entries.groupBy("field").agg(F.schema_of_variant_agg(F.col("_lf_value")).alias("_lf_t"))
     typed = merged.select("field", variant_type_to_column_type(F.col("_lf_t")).alias("type"))
     return typed.where(~F.col("type").isin("VOID", "struct<>"))

@@ -18,10 +18,8 @@ def arm_exposure_lift(spark: SparkSession, root: str) -> DataFrame:
     Both sides are reduced to one row per (arm, creative) before they are joined,
     so neither a busy arm nor a runaway creative multiplies rows.
     """
-    lines = read_table(spark, root, "ad_log_lines")
-    tag = parse_json("value", "req struct<ppsABTag:string>").getField("req").getField("ppsABTag")
-    served = flatten_ad_log(lines.withColumn("arm", first_tag_containing(tag)), keep=["arm"])
-    served = served.select("arm", F.col("rsp_creative_id").alias("creative_id")).distinct()
+    served = flatten_ad_log(read_table(spark, root, "ad_log_lines"), tags=True)
+    served = served.select(first_tag_containing("ppsABTag").alias("arm"), F.col("rsp_creative_id").alias("creative_id")).distinct()
 
     value = F.when(~F.isnan("pcvr"), F.col("pcvr"))
     scores = read_table(spark, root, "conversion_scores").withColumn("arm", first_tag_containing("ppsABTag"))

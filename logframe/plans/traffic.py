@@ -37,13 +37,16 @@ def ad_log_audit(spark: SparkSession, root: str, quarantine: str | None = None)
     """Per arrival day, ad-log lines by class and the rows they flatten to.
 
     Lines that are not usable are written unchanged to ``quarantine`` with their
-    day and class, replacing what an earlier run left there.
+    day and class, replacing what an earlier run left there. The log is parsed
+    once: the class of every line, with the text of the unusable ones, is stored
+    first, and both results come from that.
     """
     quarantine = quarantine or run_folder(spark, "ad_log_quarantine")
+    classes = run_folder(spark, "ad_log_classes")
     lines = classify_lines(read_table(spark, root, "ad_log_lines"))
-    # A generator keeps the test of the class above the parse, so no line is parsed for it again.
-    unusable = F.when(F.col("class") != "usable", F.array(F.struct("value", "class")))
-    set_aside = lines.select("dt", F.explode(unusable).alias("line")).select("dt", "line.*")
+    lines.withColumn("value", F.when(F.col("class") != "usable", F.col("value"))).write.parquet(classes)
+    lines = spark.read.parquet(classes)
+    set_aside = lines.where("class != 'usable'").select("dt", "value", "class")
     set_aside.write.mode("overwrite").partitionBy("dt").parquet(quarantine)
     return lines.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),

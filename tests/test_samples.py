@@ -19,12 +19,12 @@ def _write(spark, root, table, rows):
 
 
 def test_only_whole_json_objects_count(spark):
-    bad = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-1], "[" + GOOD + "]", "", "null", "7", None]
+    bad = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD.replace('"', "'"), GOOD[:-1], "[" + GOOD + "]", GOOD + "]", GOOD + "] x", "", "null", "7", None]
     lines = spark.createDataFrame([(t,) for t in [*bad, "\t" + GOOD + "\n"]], "value string")
     assert [tuple(r) for r in ad_log.flatten_ad_log(lines).collect()] == [("r", "u", 1, 2, 0.5)]
-    texts = spark.createDataFrame([(t,) for t in ('{"oid":"007"} x', '{"oid":"007"}', "{}")], "v string")
+    texts = spark.createDataFrame([(t,) for t in ('{"oid":"007"} x', '{"oid":"007"}] x', '{"oid":"007"}]', '{"oid":"007"}', "{}")], "v string")
     parsed = [r.o and r.o.oid for r in texts.select(parse_json("v", "oid string").alias("o")).collect()]
-    assert parsed == [None, "007", None]
+    assert parsed == [None, None, None, "007", None]
 
 
 def test_inferred_types_of_fractions_and_odd_names(spark):
@@ -33,6 +33,20 @@ def test_inferred_types_of_fractions_and_odd_names(spark):
     assert {r.field: r.type for r in infer_json_fields(df, "v").collect()} == {"a": "double", "n": "struct<p:double,`q r`:bigint>"}
 
 
+def test_inferred_fields_keep_their_names_and_skip_text_after_the_object(spark):
+    texts = ['{"n": {"a, b": 1, "c: d": "x", "e: BIGINT>": null, "f: DOUBLE>": 2}}', '{"later": 1}]', '{"later": 1}] x']
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    found = {r.field: r.type for r in infer_json_fields(df, "v").collect()}
+    assert found == {"n": "struct<`a, b`:bigint,`c: d`:string,`f: DOUBLE>`:bigint>"}
+
+
+def test_ad_log_is_parsed_once_per_job(spark, scratch, capsys):
+    _write(spark, scratch, "ad_log_lines", [(GOOD, "20260501")])
+    _write(spark, scratch, "conversion_scores", [])
+    exposure.arm_exposure_lift(spark, scratch).explain("formatted")
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_filters(spark):
     rows = [(1, "Lake#x", 0.2), (2, "lake", None), (3, None, float("nan")), (4, "a.b", 0.9)]
     df = spark.createDataFrame(rows, "id int, tag string, score double")
