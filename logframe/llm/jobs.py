@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logframe.llm import decontamination, licences, mixing, near_duplicates, neighbours, quality, sharding, toxicity
+from logframe.llm.byte_pairs import decoder, encoder
 from logframe.llm.repeated_passages import remove_repeated_passages
 from logframe.sources.tables import read_table
 
@@ -50,3 +54,18 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document."""
     return sharding.assign_shards(read_table(spark, root, "documents")).select("row.doc_id", "slot", "shard")
+
+
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and digest of the token ids of every document, and the digest of the text decoded from them.
+
+    ``tokenizer`` is a tokenizer file, by default the byte-level one in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = read_table(spark, root, "documents").select("doc_id", encoder(path)("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decoder(path)("ids"), 256).alias("decoded_sha256"),
+    )
