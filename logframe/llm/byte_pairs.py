@@ -3,10 +3,11 @@
 The merges, the token ids and the special tokens come from a tokenizer file in the
 ``tokenizers`` JSON format (byte-level BPE without normalizer). Nothing is trained.
 
-A word is held as the boundaries between its parts and, for every two neighbouring
-parts, the rank at which they merge. The lowest rank is looked up by a scan, its
-boundary deleted and the ranks on both sides renewed, until no neighbours merge. That
-takes quadratic time, so words over ``LONG`` bytes keep the ranks in a heap instead.
+The parts of many words stand in one contiguous array, each with the rank at which it
+merges with the next part of its word. Every step scans the ranks for the lowest of
+each word, deletes the boundary there and renews the ranks on both sides, until no
+neighbours merge. A word of ``n`` bytes takes up to ``n`` steps, so words over ``LONG``
+bytes keep their ranks in a heap instead.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from collections.abc import Callable
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,9 +31,9 @@ from logframe.llm.frames import texts
 # The words that byte-level BPE merges within: contractions, then letters, digits or other signs with the space before.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 LONG = 100
-# Words whose ids each Python worker remembers, about 100 MB.
-REMEMBERED = 400_000
-NEVER = 1 << 60
+# Words whose ids each Python worker remembers, about 60 MB, and characters whose words are looked up together.
+REMEMBERED, TOGETHER = 300_000, 400_000
+NEVER = np.iinfo(np.int64).max
 
 
 def byte_signs() -> dict[str, int]:
@@ -64,25 +67,57 @@ class BytePairs:
         self.ids = {bytes(signs[c] for c in token): i for token, i in model["vocab"].items()}
         self.ranks = {tuple(bytes(signs[c] for c in part) for part in pair): rank for rank, pair in enumerate(pairs)}
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-
-
-def short_word(word: bytes, pairs: BytePairs) -> list[int]:
-    """Token ids of a word by scanning its ranks for the lowest, the first of equal ones."""
-    ranks_of = pairs.ranks.get
-    bounds = list(range(len(word) + 1))
-    ranks = [ranks_of((word[i : i + 1], word[i + 1 : i + 2]), NEVER) for i in range(len(word) - 1)]
-    while ranks and (lowest := min(ranks)) < NEVER:
-        at = ranks.index(lowest)
-        del bounds[at + 1], ranks[at]
-        if at < len(ranks):
-            ranks[at] = ranks_of((word[bounds[at] : bounds[at + 1]], word[bounds[at + 1] : bounds[at + 2]]), NEVER)
-        if at:
-            ranks[at - 1] = ranks_of((word[bounds[at - 1] : bounds[at]], word[bounds[at] : bounds[at + 1]]), NEVER)
-    return [pairs.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
-
-
-def long_word(word: bytes, pairs: BytePairs) -> list[int]:
-    """The same ids as :func:`short_word`, with the ranks in a heap. ``end[i]`` is where the part that starts at ``i`` ends."""
+        pair_ids = np.array([self.ids[a] << 32 | self.ids[b] for a, b in self.ranks], np.int64)
+        self.order = np.argsort(pair_ids)
+        self.pair_ids = pair_ids[self.order]
+        self.merged = np.array([self.ids[a + b] for a, b in self.ranks], np.int64)
+        self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank at which each part of ``left`` merges with that of ``right``."""
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pair_ids, wanted), len(self.pair_ids) - 1)
+        return np.where(self.pair_ids[at] == wanted, self.order[at], NEVER)
+
+
+def short_words(words: list[bytes], pairs: BytePairs) -> list[bytes]:
+    """Token ids of each non-empty word as the bytes of 32-bit numbers."""
+    if not words:
+        return []
+    parts = pairs.bytes[np.frombuffer(b"".join(words), np.uint8)]
+    word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+    ranks = np.full(len(parts), NEVER)
+    inside = np.flatnonzero(word[:-1] == word[1:])
+    ranks[inside] = pairs.ranks_of(parts[inside], parts[inside + 1])
+    done = []
+    while len(parts):
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        lengths = np.diff(starts, append=len(word))
+        lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
+        rest = lowest < NEVER
+        done.append((word[~rest], parts[~rest]))
+        word, parts, ranks, lowest = word[rest], parts[rest], ranks[rest], lowest[rest]
+        # The first place of the lowest rank in every word; its part takes in the next one.
+        at = np.flatnonzero(ranks == lowest)
+        at = at[np.diff(word[at], prepend=-1) != 0]
+        parts[at] = pairs.merged[ranks[at]]
+        kept = np.ones(len(parts), bool)
+        kept[at + 1] = False
+        word, parts, ranks = word[kept], parts[kept], ranks[kept]
+        at -= np.arange(len(at))
+        ranks[at] = NEVER
+        for left in (at[at > 0] - 1, at[at < len(parts) - 1]):
+            left = left[word[left] == word[left + 1]]
+            ranks[left] = pairs.ranks_of(parts[left], parts[left + 1])
+    word, parts = (np.concatenate(columns) for columns in zip(*done))
+    order = np.argsort(word, kind="stable")
+    ends = np.searchsorted(word[order], np.arange(len(words) + 1)) * 4
+    ids = parts[order].astype(np.int32).tobytes()
+    return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def long_word(word: bytes, pairs: BytePairs) -> bytes:
+    """The same for one word, with the ranks in a heap. ``end[i]`` is where the part that starts at ``i`` ends."""
     size = len(word)
     end = list(range(1, size + 1))
     start_before = list(range(-1, size))  # where the part before each boundary starts
@@ -107,39 +142,51 @@ def long_word(word: bytes, pairs: BytePairs) -> list[int]:
         offer(a)
         if a:
             offer(start_before[a])
-    ids, at = [], 0
+    ids, at = array("i"), 0
     while at < size:
         ids.append(pairs.ids[word[at : end[at]]])
         at = end[at]
-    return ids
-
+    return ids.tobytes()
 
-class _WordIds(dict):
-    def __init__(self, pairs: BytePairs):
-        self.pairs = pairs
 
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        data = word.encode()
-        ids = self[word] = (short_word if len(data) <= LONG else long_word)(data, self.pairs)
-        return ids
+# The words met so far and their ids, which stay with the Python worker from task to task; one entry per tokenizer file.
+_known: dict[str, dict[str, bytes]] = {}
 
 
-# Stays with the Python worker from task to task; one entry per tokenizer file.
-_known: dict[str, _WordIds] = {}
+def _together(found: Iterable[bytes]) -> Iterator[list[str]]:
+    """Texts in groups of about ``TOGETHER`` characters, each text whole."""
+    group, size = [], 0
+    for text in found:
+        group.append(text.decode(errors="replace"))
+        size += len(group[-1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
-def encode_text(text: str, pairs: BytePairs) -> np.ndarray:
-    """Token ids of a whole text. Special tokens written in the text become their own ids."""
-    ids_of = _known.setdefault(pairs.name, _WordIds(pairs)).__getitem__
+def encode_texts(found: Iterable[bytes], pairs: BytePairs) -> Iterator[bytes]:
+    """Token ids of each whole text as the bytes of 32-bit numbers. Special tokens written in a text become their own ids."""
+    known = _known.setdefault(pairs.name, {})
     words = regex.compile(WORDS)
-    found = [text]
-    if any(token in text for token in pairs.special):
-        longest_first = sorted(pairs.special, key=len, reverse=True)
-        found = regex.split("(" + "|".join(map(regex.escape, longest_first)) + ")", text)
-    parts = ([[pairs.special[part]]] if i % 2 else map(ids_of, words.findall(part)) for i, part in enumerate(found))
-    return np.fromiter(chain.from_iterable(chain.from_iterable(parts)), np.int32)
+    special = regex.compile("|".join(map(regex.escape, sorted(pairs.special, key=len, reverse=True))) or r"(?!)")
+    for group in _together(found):
+        rows = []
+        for text in group:
+            at, row = 0, []
+            for token in special.finditer(text):
+                row += [*words.findall(text, at, token.start()), token[0]]
+                at = token.end()
+            rows.append(row + words.findall(text, at))
+        if len(known) > REMEMBERED:
+            known.clear()
+        known.update((token, array("i", [i]).tobytes()) for token, i in pairs.special.items())
+        new = {word: word.encode() for word in set(chain.from_iterable(rows)) if word not in known}
+        known.update((word, long_word(data, pairs)) for word, data in new.items() if len(data) > LONG)
+        short = [word for word, data in new.items() if len(data) <= LONG]
+        known.update(zip(short, short_words([new[word] for word in short], pairs)))
+        yield from (b"".join(map(known.__getitem__, row)) for row in rows)
 
 
 def encoder(path: str) -> Callable[..., Column]:
@@ -147,9 +194,9 @@ def encoder(path: str) -> Callable[..., Column]:
     pairs = BytePairs(path)
 
     def encode(column: pa.Array) -> pa.Array:
-        ids = [encode_text(text.decode(errors="replace"), pairs) for text in texts(column)]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        ids = list(encode_texts(texts(column), pairs))
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), np.int32))
 
     return F.arrow_udf(encode, "array<int>")
 
@@ -161,10 +208,11 @@ def decoder(path: str) -> Callable[..., Column]:
     bytes that form no character become U+FFFD.
     """
     pairs = BytePairs(path)
-    parts = {i: part for part, i in pairs.ids.items()} | {i: token.encode() for token, i in pairs.special.items()}
+    parts = defaultdict(bytes, {i: part for part, i in pairs.ids.items()})
+    parts.update({i: token.encode() for token, i in pairs.special.items()})
 
     def decode(column: pa.Array) -> pa.Array:
-        found = (b"".join([parts.get(i, b"") for i in row.values.to_numpy(False).tolist()]) for row in column)
+        found = (b"".join(map(parts.__getitem__, row.values.to_numpy(zero_copy_only=False).tolist())) for row in column)
         return pa.array([data.decode(errors="replace") for data in found], pa.string())
 
     decoded = F.arrow_udf(decode, "string")

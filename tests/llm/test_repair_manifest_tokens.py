@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logframe.llm import merkle
-from logframe.llm.byte_pairs import BytePairs, decoder, encoder, long_word, short_word
+from logframe.llm.byte_pairs import BytePairs, decoder, encoder, long_word, short_words
 from logframe.llm.conversation_repair import cheapest_repair, repair_conversations, repaired_turns
 from logframe.llm.merkle import fold_proof, merkle_manifest
 
@@ -166,9 +166,8 @@ def test_decoding_leaves_out_unknown_ids_and_marks_half_characters(spark, tokeni
 def test_long_and_short_words_are_merged_alike(tokenizer):
     pairs = BytePairs(tokenizer)
     rng = random.Random(7)
-    for _ in range(2000):
-        word = "".join(rng.choices("aeinrst", k=rng.randint(1, 50))).encode()
-        assert short_word(word, pairs) == long_word(word, pairs)
+    words = ["".join(rng.choices("aeinrst", k=rng.randint(1, 50))).encode() for _ in range(2000)]
+    assert short_words(words, pairs) == [long_word(word, pairs) for word in words]
 
 
 def test_other_kinds_of_tokenizers_are_refused(tokenizer, tmp_path):
