@@ -14,7 +14,10 @@ import importlib
 import inspect
 import sys
 
-MODULES = ("ad_log", "content", "conversion", "instances", "placement", "profiles", "rec_log")
+MODULES = (
+    "ad_log", "attribution", "content", "conversion", "exposure", "instances", "placement", "profiles", "rec_log",
+    "score_checks", "score_tables", "traffic", "training", "users",
+)
 
 
 def jobs() -> dict:

@@ -108,4 +108,43 @@ def local_lag(value: str, keys: Sequence[str], prev_name: str):
     return lambda batches: _flag_last(lagged(batches))
 
 
+def local_recent_items(user: str, item: str, size: int, name: str):
+    """Arrow batch function: the last ``size`` different items of each user inside one partition sorted by user and time.
+
+    Rows without an item are returned with the items before them, newest first. Rows of
+    the partition's first user are flagged, and one more row at the end holds what its
+    last user leaves behind.
+    """
+
+    def rows(batch, kept, histories, first, end):
+        columns = [batch.column(c).take(pa.array(kept, pa.int64())) for c in batch.schema.names if c != item]
+        columns += [pa.array(histories, pa.list_(pa.int64())), pa.array(first, pa.bool_()), pa.array([end] * len(kept), pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, [*(c for c in batch.schema.names if c != item), name, FIRST, "_lf_end"])
+
+    def recent(batches):
+        seen: dict = {}  # from the oldest to the newest
+        now, users, last = None, 0, None
+        for batch in batches:
+            kept, histories, first = [], [], []
+            for i, (who, what) in enumerate(zip(batch.column(user).to_pylist(), batch.column(item).to_pylist())):
+                if who != now or not users:
+                    now, users, seen = who, users + 1, {}
+                if what is None:
+                    kept.append(i)
+                    histories.append(list(reversed(seen)))
+                    first.append(users == 1)
+                else:
+                    seen.pop(what, None)
+                    seen[what] = None
+                    if len(seen) > size:
+                        del seen[next(iter(seen))]
+            if batch.num_rows:
+                last = batch.slice(batch.num_rows - 1)
+                yield rows(batch, kept, histories, first, False)
+        if last is not None:
+            yield rows(last, [0], [list(reversed(seen))], [users == 1], True)
+
+    return recent
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -74,6 +74,19 @@ def top_callback(spark: SparkSession, root: str) -> DataFrame:
     return top_n_complete_rows(placements(spark, root), ["site_id", "slot_id"], order, TOP_N)
 
 
+def rough_sort_recall(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and slot, the share of the ad groups with the most callbacks that the rough sort had in its top 100 too."""
+    place = ["site_id", "slot_id", "adgroup_id"]
+    rough = top_rough(spark, root).select(*place).distinct().withColumn("in_rough", F.lit(True))
+    callback = top_callback(spark, root).select(*place).distinct()
+    return (
+        callback.join(rough, place, "left")
+        .groupBy("site_id", "slot_id")
+        .agg(F.count(F.lit(1)).alias("callback_groups"), F.count("in_rough").alias("found"))
+        .withColumn("recall", F.col("found") / F.col("callback_groups"))
+    )
+
+
 def sorted_counts(spark: SparkSession, root: str) -> DataFrame:
     """All rows by rough-sort then callback count, descending, NULLs last, with their position."""
     df = placements(spark, root).select("rough_sort_cnt", "callback_cnt")
@@ -119,6 +132,12 @@ SELECT * FROM (
   SELECT *, (rank() OVER (PARTITION BY site_id, slot_id ORDER BY callback_cnt DESC, adgroup_id DESC))::INT AS rank
   FROM placement_stats WHERE COLUMNS(*) IS NOT NULL) WHERE rank <= 100
 """
+ROUGH_SORT_RECALL_SQL = f"""
+SELECT site_id, slot_id, count(*)::BIGINT AS callback_groups, count(found)::BIGINT AS found, count(found) / count(*) AS recall
+FROM (SELECT DISTINCT site_id, slot_id, adgroup_id FROM ({TOP_CALLBACK_SQL}))
+LEFT JOIN (SELECT DISTINCT site_id, slot_id, adgroup_id, true AS found FROM ({TOP_ROUGH_SQL})) USING (site_id, slot_id, adgroup_id)
+GROUP BY 1, 2
+"""
 SORTED_COUNTS_SQL = """
 SELECT (row_number() OVER (ORDER BY rough_sort_cnt DESC NULLS LAST, callback_cnt DESC NULLS LAST))::BIGINT AS position,
        rough_sort_cnt, callback_cnt

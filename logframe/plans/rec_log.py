@@ -18,6 +18,7 @@ from logframe.operators.filters import filter_contains_any, matching_values
 from logframe.operators.reshape import explode_map
 from logframe.sources.files import scan_json
 from logframe.sources.tables import REC_LOG_SCHEMA, read_table
+from logframe.sources.workspace import checkpoint_root
 
 FLAT_REC_LOG_COLUMNS = [
     "req_id", "user_id", "scene_id", "scene", "origin_item_id", "parent_item_id", "item_id", "spm", "version", "datetime",
@@ -86,6 +87,30 @@ def rec_item_exposure_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def items_returned_together(spark: SparkSession, root: str, least: int = 5) -> DataFrame:
+    """Pairs of items returned by at least ``least`` common requests, and how much more often than chance.
+
+    Items of fewer requests can't be in such a pair and are left out before the pairs are
+    made. Pairs are made inside each request and summed before they are shuffled, so no
+    item, however common, is joined with itself.
+    """
+    checkpoint_root(spark)
+    flat = flatten_rec_log(read_table(spark, root, "rec_log")).where(F.col("item_id").isNotNull())
+    returned = flat.select("req_id", "item_id").distinct().checkpoint()
+    requests = returned.select("req_id").distinct().count()
+    items = returned.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    item = F.struct("item_id", "n")
+    responses = returned.join(items, "item_id").groupBy("req_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    first = responses.select("items", F.posexplode("items").alias("at", "a"))
+    pairs = first.select("a", F.explode(F.expr("slice(items, at + 2, size(items))")).alias("b"))
+    return (
+        pairs.groupBy(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"), F.col("a.n").alias("n_a"), F.col("b.n").alias("n_b"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+        .where(F.col("requests") >= least)
+        .select("item_a", "item_b", "requests", (F.col("requests") / F.col("n_a") * requests / F.col("n_b")).alias("lift"))
+    )
+
+
 def record_fields(spark: SparkSession, root: str) -> DataFrame:
     """Request id, scene id (two struct levels down) and the ``os`` attribute of every record."""
     rec = read_table(spark, root, "rec_log")
@@ -132,6 +157,16 @@ SELECT scene, item_id, count(*)::BIGINT AS exposures, count(DISTINCT req_id)::BI
 FROM (""" + REC_LOG_FLAT_SQL + """) WHERE item_id IS NOT NULL GROUP BY scene, item_id
 """
 
+ITEMS_RETURNED_TOGETHER_SQL = """
+WITH returned AS (SELECT DISTINCT req_id, item_id FROM (""" + REC_LOG_FLAT_SQL + """) WHERE item_id IS NOT NULL),
+items AS (SELECT item_id, count(*) AS n FROM returned GROUP BY 1)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*)::BIGINT AS requests,
+       count(*) * (SELECT count(DISTINCT req_id) FROM returned) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM returned a JOIN returned b ON a.req_id = b.req_id AND a.item_id < b.item_id
+JOIN items x ON x.item_id = a.item_id JOIN items y ON y.item_id = b.item_id
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
 RECORD_FIELDS_SQL = """
 SELECT req.reqId AS req_id, req.rec.extra.scene_id AS scene_id, attrs['os'] AS os, dt FROM rec_log
 """

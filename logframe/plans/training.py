@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from logframe.plans.instances import INSTANCE_KEY, instances, label_keys, labels
 from logframe.plans.rec_log import rec_log_guard
 from logframe.sources.tables import read_table
+from logframe.sources.workspace import run_folder
 
 
 def labelled_training_set(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +100,50 @@ def label_delay_curve(spark: SparkSession, root: str) -> DataFrame:
     return curve.withColumn("cum_share", share)
 
 
+def training_join_audit(spark: SparkSession, root: str, orphans: str | None = None) -> DataFrame:
+    """Per arrival day, exposed keys without a request record and reported keys without an exposure.
+
+    The keys that lack their other record are written to ``orphans``, one folder a day,
+    replacing what an earlier run left there. The check of every key is stored first, with
+    the text of orphans only, and both results come from that.
+    """
+    orphans, checked = orphans or run_folder(spark, "training_orphans"), run_folder(spark, "training_keys")
+    exposed = instances(spark, root).select("dt", *INSTANCE_KEY).distinct()
+    converted = labels(spark, root).select("dt", *INSTANCE_KEY).distinct()
+    known = read_table(spark, root, "rec_log").select(F.col("req.reqId").alias("req_id")).distinct().withColumn("found", F.lit(True))
+    shown = instances(spark, root).select(*INSTANCE_KEY).distinct().withColumn("found", F.lit(True))
+    keys = (
+        exposed.join(known, "req_id", "left").withColumn("record", F.lit("exposure"))
+        .unionByName(converted.join(shown, INSTANCE_KEY, "left").withColumn("record", F.lit("conversion")))
+    )
+    lacks = F.when(F.col("found").isNull(), F.when(F.col("record") == "exposure", "request").otherwise("exposure"))
+    keys.withColumn("lacks", lacks).select(
+        "dt", "record", "lacks", *[F.when(F.col("lacks").isNotNull(), F.col(c)).alias(c) for c in INSTANCE_KEY]
+    ).write.parquet(checked)
+    keys = spark.read.parquet(checked)
+    keys.where("lacks is not null").select("dt", *INSTANCE_KEY, "lacks").write.mode("overwrite").partitionBy("dt").parquet(orphans)
+    return keys.groupBy("dt").agg(
+        F.count_if(F.col("record") == "exposure").alias("exposed"),
+        F.count_if(F.col("lacks") == "request").alias("no_request"),
+        F.count_if(F.col("record") == "conversion").alias("converted"),
+        F.count_if(F.col("lacks") == "exposure").alias("no_exposure"),
+    )
+
+
 # Reference SQL (DuckDB).
+TRAINING_JOIN_AUDIT_SQL = """
+WITH exposed AS (
+  SELECT dt, count(*) AS n, count(*) FILTER (req_id NOT IN (SELECT req.reqId FROM rec_log WHERE req.reqId IS NOT NULL)) AS lacking
+  FROM (SELECT DISTINCT dt, req_id, item_id FROM instances) GROUP BY 1
+),
+converted AS (
+  SELECT dt, count(*) AS n, count(*) FILTER ((req_id, item_id) NOT IN (SELECT (req_id, item_id) FROM instances)) AS lacking
+  FROM (SELECT DISTINCT dt, req_id, item_id FROM positive_labels) GROUP BY 1
+)
+SELECT dt, coalesce(e.n, 0)::BIGINT AS exposed, coalesce(e.lacking, 0)::BIGINT AS no_request,
+       coalesce(c.n, 0)::BIGINT AS converted, coalesce(c.lacking, 0)::BIGINT AS no_exposure
+FROM exposed e FULL JOIN converted c USING (dt)
+"""
 LABELLED_TRAINING_SET_SQL = """
 WITH keys AS (
   SELECT req_id, item_id, max(time) FILTER (is_positive) AS yes, max(time) FILTER (NOT is_positive) AS no,

@@ -8,7 +8,15 @@ for report updates. Stopping and restarting with the same checkpoint resumes
 where it stopped.
 """
 
+from logframe.streaming.labels import label_exposures_stream, read_labels
 from logframe.streaming.logs import flatten_ad_log_stream, flatten_rec_log_stream
 from logframe.streaming.report import read_report, score_report_stream
 
-__all__ = ["flatten_ad_log_stream", "flatten_rec_log_stream", "read_report", "score_report_stream"]
+__all__ = [
+    "flatten_ad_log_stream",
+    "flatten_rec_log_stream",
+    "label_exposures_stream",
+    "read_labels",
+    "read_report",
+    "score_report_stream",
+]
