@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from logframe.llm import chat, decontamination, licences, mixing, quality, sharding, toxicity
+from logframe.llm.words import run_hashes, word_hashes
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,22 @@ def test_licence_phrases_are_counted_by_word():
     assert licences.scan(text) == (15, 3, 0, 8, "cc-by,gpl,reserved", "cc-by,gpl,mit,reserved", 1.0)
 
 
+def test_base_phrases_match_a_plain_search():
+    rng = random.Random(4)
+    parts = ["CC BY", "cc", "by ", "general-public\nlicense", "Lesser General Public License", "all rights", "reserved", "mit license", "é", "x1", "all rights reserved"]
+    for _ in range(300):
+        text = " ".join(rng.choices(parts, k=rng.randint(0, 30)))
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        starts = [i for p in licences.BASE_PHRASES for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        assert licences.scan(text.encode())[:4] == (len(words), len(starts), min(starts, default=None), max(starts, default=None))
+
+
+def test_many_notices_take_time_in_proportion():
+    began = time.monotonic()
+    assert licences.scan(b"cc by " * 200_000)[1] == 200_000
+    assert time.monotonic() - began < 10
+
+
 def test_every_licence_expression_of_a_line_is_read():
     text = b"SPDX-License-Identifier: MIT, then SPDX-License-Identifier: GPL-3.0-only and licensed under the\nISC"
     assert licences.scan(text)[-2:] == ("gpl-3.0-only,mit", 0.7)
@@ -106,6 +124,23 @@ def test_partial_copies_are_found_however_many_there_are(spark, documents, copie
     assert sorted(r.doc_id for r in found) == [*range(copies), copies + others]
 
 
+def test_common_runs_of_words_pair_nothing(spark, documents):
+    """A made-up phrase that stands in every text and in every item is no reason to compare them."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(3000)]
+    phrase = "as one of the".split()
+    items = [rng.sample(words, 12) + phrase + rng.sample(words, 12) for _ in range(5)]
+    texts = [" ".join(rng.choices(words, k=30) + phrase + rng.choices(words, k=30)) for _ in range(100)] + [" ".join(items[0])]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    seeds = benchmark.mapInArrow(decontamination._item_seeds(0.5), "item_id bigint, at bigint, seed bigint, margin bigint")
+    everything = [run_hashes(word_hashes(text.encode().split()), 3).view(np.int64).tolist() for text in texts]
+    passages = spark.createDataFrame(list(enumerate(everything)), "doc_id bigint, seeds array<bigint>")
+    common = run_hashes(word_hashes([w.encode() for w in phrase]), 3).view(np.int64).tolist()
+    kept = {(r.item_id, r.seed) for r in decontamination.serving_seeds(seeds, passages).collect()}
+    assert not {seed for item, seed in kept if item == 0} & set(common)
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(documents(texts), benchmark).collect()] == [(100, 0)]
+
+
 def test_long_items_are_compared_whole(spark, documents):
     rng = random.Random(7)
     item = [f"word{i}" for i in range(600)]
@@ -122,7 +157,7 @@ def test_long_items_are_compared_whole(spark, documents):
 
 
 @pytest.mark.parametrize(
-    "classify, label, least", [(quality.classify_quality, "quality", 0.98), (toxicity.classify_toxicity, "toxic", 0.9)]
+    "classify, label, least", [(quality.classify_quality, "quality", 0.98), (toxicity.classify_toxicity, "toxic", 0.96)]
 )
 def test_held_out_accuracy(spark, tables, classify, label, least):
     scored = classify(tables["documents"], tables["labels"]).join(tables["labels"], "doc_id").where(f"held_out and {label} is not null")
@@ -132,21 +167,61 @@ def test_held_out_accuracy(spark, tables, classify, label, least):
     assert wins > least
 
 
-def test_example_search_equals_all_cosines():
+def test_example_search_equals_all_cosines(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 8)
+    monkeypatch.setattr(toxicity, "COMMON", 1 / 16)
     rng = np.random.default_rng(2)
     examples = []
     for i in range(400):
-        terms = sorted(rng.choice(30, rng.integers(0, 6), replace=False).tolist())
-        examples.append((i, int(rng.integers(2)), terms, rng.integers(1, 4, len(terms)).tolist()))
-    index = toxicity.ExampleIndex(examples, rng.random(30) + 0.1)
+        terms = np.sort(rng.choice(300, rng.integers(0, 30), replace=False, p=np.arange(300, 0, -1) ** 2 / (np.arange(301) ** 2).sum()))
+        examples.append((i, int(rng.integers(2)), terms, rng.integers(1, 4, len(terms))))
+    index = toxicity.ExampleIndex(rng.random(300) + 0.1, examples)
+    assert 0 < len(index.dense) < 300
 
     def dense(terms, counts):
-        vector = np.zeros(30)
+        vector = np.zeros(300)
         vector[terms] = index.vector(terms, counts)
         return vector
 
     held = np.array([dense(*examples[i][2:]) for i in index.ids])
-    for _, _, terms, counts in [x for x in examples if x[2]][:60]:
+    for _, _, terms, counts in [x for x in examples if len(x[2])][:60]:
         best = np.sort(held @ dense(terms, counts))[::-1][:10]
-        found = [cosine for cosine, _ in index.nearest(terms, counts, 10)]
-        assert np.allclose(found, best[: len(found)]) and np.allclose(best[len(found) :], 0)
+        found = [cosine for cosine, _ in index.nearest(terms, index.vector(terms, counts), 10)]
+        assert np.allclose(found, best[: len(found)], atol=1e-5) and np.allclose(best[len(found) :], 0, atol=1e-5)
+
+
+def test_toxicity_votes_match_plain_cosines(spark):
+    """Made-up texts. Equal texts have equal scores, and every score is the vote of the nearest other examples."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(80)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 20)) + ["awful"] * (i % 4 == 0)) for i in range(150)]
+    texts += [*texts[:40], "", None, "nothing known"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("score", F.lit("x"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(150)], "doc_id bigint, toxic int")
+    found = {r.doc_id: r for r in toxicity.classify_toxicity(docs, labels).collect()}
+    for i in range(40):
+        assert found[i].score == found[150 + i].score and found[i].evidence == found[150 + i].evidence
+
+    terms = [dict(zip(*toxicity.term_counts((text or "").encode()))) for text in texts]
+    examples = [i for i in range(150) if not found[i].held_out]
+    chosen = {tuple(terms[i].items()): i for i in reversed(examples)}
+    share = {key: np.mean([i % 4 == 0 for i in examples if tuple(terms[i].items()) == key]) for key in chosen}
+    vocabulary = sorted({t for key in chosen for t, _ in key})
+    toxic, clean = (np.array([sum(y for key, y in side.items() if t in dict(key)) for t in vocabulary]) for side in (share, {k: 1 - y for k, y in share.items()}))
+    rarity = np.log1p(len(texts) / np.array([sum(t in own for own in terms) for t in vocabulary]))
+    all_toxic = sum(share.values())
+    weights = rarity * toxicity.telling_weights(toxic, clean, all_toxic, len(share) - all_toxic)
+
+    def unit(own):
+        vector = np.array([w * (1 + np.log(own[t])) if t in own else 0 for t, w in zip(vocabulary, weights)])
+        return vector / (np.sqrt((vector**2).sum()) or 1)
+
+    vectors = np.array([unit(dict(key)) for key in chosen])
+    toxic_share, prior = np.array(list(share[key] for key in chosen)), np.mean(list(share.values()))
+    for i, own in enumerate(terms):
+        cosines = vectors @ unit(own)
+        cosines[[key == tuple(own.items()) for key in chosen]] = 0
+        near = np.argsort(-cosines, kind="stable")[: toxicity.NEIGHBOURS]
+        votes, prior_vote = cosines[near], toxicity.PRIOR_VOTE
+        want = (votes @ toxic_share[near] + prior_vote * prior) / (votes.sum() + prior_vote)
+        assert found[i].score == pytest.approx(want, abs=0.02)
