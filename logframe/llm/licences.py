@@ -118,9 +118,13 @@ def scan(text: bytes) -> tuple:
     words = plain_words(text)
     line = f" {b' '.join(words).decode(errors='replace')} "
     places, base, labels, score, tagged = [], set(), set(), 0.0, False
+    read, before = 0, -1
     for end, phrase in _automaton().iter(line):
         if phrase in BASE_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            # Words are counted on from the last notice, so many notices take no longer to place than few.
+            before += line.count(" ", read, end)
+            read = end
+            places.append(before - phrase.count(" "))
             base.add(BASE_PHRASES[phrase])
         elif phrase in NOTICE_PHRASES:
             labels.add(NOTICE_PHRASES[phrase])
