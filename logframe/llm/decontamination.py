@@ -1,7 +1,9 @@
 """Benchmark items in training documents: word runs as seeds, local alignment as proof.
 
-Every run of three words of an item is a seed, so a copy is found by any three
-neighbouring words that it has left. A fixed-size bit table of the seeds goes to all
+The runs of three words of an item are its seeds, so a copy is found by any three
+neighbouring words that it has left. Only runs far more frequent in the corpus than the
+rarest one near them in the item don't serve: common phrases would pair most documents
+with most items. A fixed-size bit table of the seeds goes to all
 tasks and picks the passages around possible seeds out of the documents, so only
 those are joined with the items. A Smith-Waterman alignment of words then scores how
 much of the item a passage repeats, with changed, missing and added words counted
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logframe.llm.bit_tables import bit_table, in_table
@@ -23,6 +25,8 @@ from logframe.llm.frames import saved, texts
 from logframe.llm.words import plain_words, run_hashes, word_hashes
 
 SEED_WORDS = 3
+# A seed serves if at most so many times as many documents hold it as the rarest seed up to NEAR places away.
+COMMONER, NEAR = 20, 6
 # Words kept on both sides of a seed at least; longer items double it until their longest alignment fits.
 MARGIN = 64
 # Word hashes of passages that a task collects before it hands them on.
@@ -66,15 +70,16 @@ def margin(words: int, least_score: float) -> int:
 
 
 def _item_seeds(least_score: float):
-    """Each seed of each item with the margin that the item needs."""
+    """Each seed of each item with its place and the margin that the item needs."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch["item_id"].to_pylist(), texts(batch["text"])):
                 hashes = word_hashes(_words(text))
-                runs = np.unique(run_hashes(hashes, SEED_WORDS)).view(np.int64)
+                runs = run_hashes(hashes, SEED_WORDS).view(np.int64)
                 same = [pa.array([x] * len(runs), pa.int64()) for x in (item, margin(len(hashes), least_score))]
-                yield pa.RecordBatch.from_arrays([same[0], pa.array(runs), same[1]], ["item_id", "seed", "margin"])
+                columns = [same[0], pa.array(np.arange(len(runs))), pa.array(runs), same[1]]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "at", "seed", "margin"])
 
     return seeds
 
@@ -141,6 +146,19 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["item_id"], pa.array(words, pa.list_(pa.int64()))], ["item_id", "item"])
 
 
+def serving_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """``item_id, seed, margin`` of the seeds that are not far more frequent in ``passages`` than those near them.
+
+    Rare is meant within an item, so the seeds of an item that many documents copy serve
+    too. Every stretch of an item keeps its rarest seed.
+    """
+    found = passages.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+    documents = found.groupBy("seed").agg(F.count(F.lit(1)).alias("documents"))
+    near = Window.partitionBy("item_id").orderBy("at").rangeBetween(-NEAR, NEAR)
+    seeds = seeds.join(documents, "seed").withColumn("rarest", F.min("documents").over(near))
+    return seeds.where(F.col("documents") <= COMMONER * F.col("rarest")).select("item_id", "seed", "margin").distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``doc_id, item_id, score, start``: every benchmark item that a document repeats, whole or edited.
 
@@ -154,7 +172,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("item_id is not null and text is not null").distinct()
 
-    seeds = saved(items.mapInArrow(_item_seeds(least_score), "item_id bigint, seed bigint, margin bigint"))
+    seeds = saved(items.mapInArrow(_item_seeds(least_score), "item_id bigint, at bigint, seed bigint, margin bigint"))
     # Margins double, so there are few of them.
     margins = {MARGIN} | {row.margin for row in seeds.select("margin").distinct().collect()}
     tables = {m: bit_table(seeds.where(F.col("margin") == m).select(F.col("seed").alias("value")), TABLE_BITS) for m in margins}
@@ -163,7 +181,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     # An item is compared with the part of a passage that its own seeds reach.
     pairs = (
         passages.select("doc_id", "start", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
-        .join(seeds, "seed")
+        .join(serving_seeds(seeds, passages), "seed")
         .groupBy("doc_id", "start", "item_id")
         .agg(
             F.greatest(F.min(F.expr("place - margin")), F.lit(0)).cast("int").alias("first"),
