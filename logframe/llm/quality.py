@@ -1,8 +1,8 @@
 """Text quality from hashed word n-grams and logistic regression trained by FTRL updates.
 
 Each word counts as itself and as its shape (``Word,`` is ``Aa,``; ``AB-12`` is
-``A-0``); runs of one to three shapes catch shouting, stray symbols and markup
-whatever the language. The hashed n-grams of a text weigh the same and add up to
+``A-0``). Runs of one to three words tell the wording; those of shapes catch shouting,
+stray symbols and markup whatever the language. The hashed n-grams of a text weigh the same and add up to
 one, so a score is a sparse dot product: the mean of the n-grams' weights.
 """
 
@@ -51,7 +51,8 @@ def features(text: bytes) -> np.ndarray:
     """The hash buckets of a text's n-grams, repeats included; bucket 0 stands for any text and is always there."""
     words = text.split()
     shapes = word_hashes(list(map(_shape_of, words)))
-    grams = [run_hashes(shapes, n) for n in (1, 2, 3)] + [run_hashes(word_hashes(words), 1)]
+    hashes = word_hashes(words)
+    grams = [run_hashes(kind, n) for kind in (shapes, hashes) for n in (1, 2, 3)]
     return np.concatenate([np.zeros(1, np.int64), *((g % np.uint64(BUCKETS - 1)).astype(np.int64) + 1 for g in grams)])
 
 
