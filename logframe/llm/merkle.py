@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logframe.llm.frames import saved
+from logframe.operators.joins import join_lookup
 from logframe.operators.ordering import sort_with_position
 
 RUN, LEVELS, WIDTH = 3, 5, 64
@@ -60,8 +61,11 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     )
     leaves = F.array(F.array_join(F.col("nodes.digest"), ""))
     rise = F.slice(F.array(*[F.lit(i) for i in range(LEVELS)]), F.lit(1), height)
+    # Dealt out by block, so the nodes of a large tree never meet in one task.
     return (
-        nodes.groupBy("tree", F.floor(F.col("position") / BLOCK).alias("block"))
+        nodes.withColumn("block", F.floor(F.col("position") / BLOCK))
+        .repartition("tree", "block")
+        .groupBy("tree", "block")
         .agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         .withColumn("levels", F.aggregate(rise, leaves, lambda up, _: F.concat(up, F.array(_parents(F.element_at(up, -1))))))
     )
@@ -110,14 +114,14 @@ def merkle_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, keep: Colum
     leaves = docs.select(tree.alias("tree"), leaf_digest(fields).alias("digest"), row.alias("row"))
     order = [F.col("tree").asc(), F.col("row.doc_id").asc_nulls_first(), F.col("digest").asc()]
     leaves = sort_with_position(leaves, order)
-    starts = leaves.groupBy("tree").agg(F.min("position").alias("start"))
-    leaves = leaves.join(starts, "tree").withColumn("position", F.col("position") - F.col("start"))
+    starts = saved(leaves.groupBy("tree").agg(F.min("position").alias("start")))
+    leaves = join_lookup(leaves, starts, "tree", starts.count()).withColumn("position", F.col("position") - F.col("start"))
     sources = _proofs(leaves.select("tree", "position", "digest", "row"))
     subroots = sort_with_position(sources.where("position = 0").select("tree", F.col("top").alias("digest")), [F.col("tree").asc()])
-    roots = _proofs(
+    roots = saved(_proofs(
         subroots.select(F.lit("").alias("tree"), (F.col("position") - 1).alias("position"), "digest", F.col("tree").alias("row"))
-    ).select(F.col("row").alias("tree"), F.col("top").alias("root"), F.col("proof").alias("above"))
-    return sources.join(roots, "tree").select(
+    ).select(F.col("row").alias("tree"), F.col("top").alias("root"), F.col("proof").alias("above")))
+    return join_lookup(sources, roots, "tree", roots.count()).select(
         "row.doc_id",
         F.when(F.col("tree") != "", F.expr("substring(tree, 2)")).alias("source"),
         F.col("digest").alias("leaf"),
