@@ -22,6 +22,8 @@ from logframe.llm.labelled import held_out, training_rows
 from logframe.llm.words import run_hashes, word_hashes
 
 BUCKETS = 1 << 18
+# Words whose shapes each Python worker remembers, about 20 MB.
+SHAPES = 100_000
 FOLDS, TEST_FOLD = 5, 0
 # Labelled documents learnt from at most, the models trained side by side, and passes over the documents.
 TRAINING_DOCUMENTS, MODELS, PASSES = 20_000, 4, 6
@@ -38,7 +40,7 @@ _REPEATS = re.compile(rb"(.)\1+", re.DOTALL)
 
 class _Shapes(dict):
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= 500_000:
+        if len(self) >= SHAPES:
             self.clear()
         shape = self[word] = _REPEATS.sub(rb"\1", word.translate(_SHAPES))
         return shape
