@@ -87,7 +87,8 @@ def _values(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     at, counts = np.unique(grams, return_counts=True)
     values = counts * (SCALE / len(grams))
     values[0] = 1.0
-    return at, values
+    # All examples of a model stay in memory, so they are kept small.
+    return at.astype(np.int32), values.astype(np.float32)
 
 
 def _train(rows: pd.DataFrame) -> pd.DataFrame:
