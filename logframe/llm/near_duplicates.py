@@ -7,13 +7,13 @@ that never list the pairs of a group of copies:
 1. Each text becomes a signature of 128 symbols, the low 16 bits of its smallest
    shingle hash under 128 hash functions. Documents with the same set form one
    class, and only the class's smallest id takes part from here on.
-2. The first 32 symbols are split into 8 chunks of 4. By the pigeonhole principle,
-   signatures that differ in 15 of them or fewer agree in some chunk but for one
-   symbol at most, and most of those that differ in a few more do so too. Two sets
-   of similarity 0.8 differ in a given symbol with probability 0.2, so all their
-   chunks have two errors or more about once in 900,000 pairs. Each chunk is
-   therefore indexed four times, each time leaving out one symbol, which lists the
-   allowed errors.
+2. The first symbols are split into ``n`` chunks of 4. By the pigeonhole principle,
+   signatures that differ in fewer than ``2 * n`` of them agree in some chunk but for
+   one symbol at most. Each chunk is therefore indexed four times, each time leaving
+   out one symbol, which lists the allowed errors. ``n`` is chosen so that this
+   covers all but 5 in a million pairs at the similarity asked for. Most of the few
+   beyond agree in some chunk all the same: of pairs at 80 percent, the index misses
+   about one in a billion.
 3. The pairs of entries with few classes are listed and confirmed on the full
    shingle sets by joins.
 4. Entries with many classes are dealt out in blocks and confirmed in the tasks
@@ -42,27 +42,35 @@ from logframe.llm.frames import saved, texts, whole_groups
 from logframe.llm.words import mix, shingle_set
 
 SYMBOLS = 128
-INDEXED, CHUNK = 32, 4
-# Lowest similarity in percent at which the index still finds practically all pairs.
+CHUNK = 4
+# Lowest similarity in percent: below it the index would need many more entries a document.
 LEAST_SIMILARITY = 80
 # Chance that a pair at the threshold is further apart than the distance up to which signatures are compared in full.
 TOO_FAR = 2e-7
+# The same for the distance up to which the index is sure to find a pair.
+UNSURE = 5e-6
 # Classes of an entry up to which its pairs are listed, and those in a block of a larger one.
 FEW, BLOCK = 32, 1000
 
 _FACTORS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def largest_distance(symbols: int, similarity_pct: int) -> int:
-    """The number of differing symbols that two sets of this similarity exceed with a chance of ``TOO_FAR`` at most."""
+def largest_distance(symbols: int, similarity_pct: int, chance: float = TOO_FAR) -> int:
+    """The number of differing symbols that two sets of this similarity exceed with this ``chance`` at most."""
     differ = 1 - similarity_pct / 100
     beyond, distance = 1.0, -1
-    while beyond > TOO_FAR:
+    while beyond > chance:
         distance += 1
         beyond -= comb(symbols, distance) * differ**distance * (1 - differ) ** (symbols - distance)
     return distance
 
 
+def indexed_symbols(similarity_pct: int) -> int:
+    """The fewest symbols whose chunks find every pair up to the distance that few pairs of this similarity exceed."""
+    sizes = range(CHUNK, SYMBOLS + 1, CHUNK)
+    return next(n for n in sizes if largest_distance(n, similarity_pct, UNSURE) < 2 * n // CHUNK)
+
+
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The 16-bit MinHash symbols of a non-empty set of shingle hashes."""
     lowest = np.full(SYMBOLS, np.iinfo(np.uint64).max, np.uint64)
@@ -87,17 +95,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_entries(indexed: int):
     """One row per class and index entry; an entry names its chunk, the symbol left out and the other three."""
-    for batch in batches:
-        symbols = _matrix(batch["symbols"].to_pylist())[:, :INDEXED].astype(np.int64)
-        for start in range(0, INDEXED, CHUNK):
-            for out in range(CHUNK):
-                entry = np.full(len(symbols), start + out, np.int64)
-                for i in range(CHUNK):
-                    if i != out:
-                        entry = (entry << 16) | symbols[:, start + i]
-                yield pa.RecordBatch.from_arrays([pa.array(entry), batch["doc_id"]], ["entry", "doc_id"])
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = _matrix(batch["symbols"].to_pylist())[:, :indexed].astype(np.int64)
+            for start in range(0, indexed, CHUNK):
+                for out in range(CHUNK):
+                    entry = np.full(len(symbols), start + out, np.int64)
+                    for i in range(CHUNK):
+                        if i != out:
+                            entry = (entry << 16) | symbols[:, start + i]
+                    yield pa.RecordBatch.from_arrays([pa.array(entry), batch["doc_id"]], ["entry", "doc_id"])
+
+    return emit
 
 
 def _matrix(signatures) -> np.ndarray:
@@ -111,7 +123,8 @@ def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.n
     listed under the first of them only, and one that is connected already under none.
     """
     symbols, sizes, joined = _matrix(frame["symbols"]), frame["n_shingles"].to_numpy(), frame["component"].to_numpy()
-    indexed_distance, full_distance = (largest_distance(n, similarity_pct) for n in (INDEXED, SYMBOLS))
+    indexed = indexed_symbols(similarity_pct)
+    indexed_distance, full_distance = (largest_distance(n, similarity_pct) for n in (indexed, SYMBOLS))
     blocks, key = frame["block"].to_numpy(), frame[["entry", "low", "high"]].to_numpy()
 
     def near(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +135,7 @@ def _candidates(frame: pd.DataFrame, similarity_pct: int) -> Iterator[tuple[np.n
         found = [(left[:0], left[:0], left[:0])]
         for start in range(0, len(left), 50_000):
             a, b = left[start : start + 50_000], right[start : start + 50_000]
-            differ = (symbols[a, :INDEXED] != symbols[b, :INDEXED]).reshape(-1, INDEXED // CHUNK, CHUNK)
+            differ = (symbols[a, :indexed] != symbols[b, :indexed]).reshape(-1, indexed // CHUNK, CHUNK)
             errors = differ.sum(axis=2)
             chunk = (errors <= 1).argmax(axis=1)
             out = differ[np.arange(len(a)), chunk].argmax(axis=1)
@@ -262,7 +275,7 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = 85) -> DataFrame:
         usable.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "symbols")).alias("first"))
         .select("set_key", "first.*")
     )
-    entries = classes.mapInArrow(_index_entries, "entry bigint, doc_id bigint")
+    entries = classes.mapInArrow(_index_entries(indexed_symbols(similarity_pct)), "entry bigint, doc_id bigint")
     shared = entries.groupBy("entry").agg(F.count("*").alias("members"), F.min("doc_id").alias("smallest")).where("members > 1")
     members = saved(entries.join(shared, "entry"))
     # Rows that repeat an id count as one document, so one of their sets is enough.

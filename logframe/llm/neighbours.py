@@ -6,6 +6,10 @@ varying vector). A small classifier learns which part a vector's neighbours lie
 in. It puts every vector into its most probable partition and sends a query to
 several. There the candidates are ranked by exact inner products, so only the
 choice of partitions is approximate.
+
+How many partitions a query needs depends on the vectors: clustered ones have their
+neighbours in a few, random ones in most. A part of the sample that the classifier
+has not seen tells how many reach the recall asked for.
 """
 
 from __future__ import annotations
@@ -19,8 +23,10 @@ from pyspark.sql import functions as F
 
 from logframe.llm.frames import saved
 
-# Vectors that the partitions are learnt from at most, partitions (a power of two), and partitions searched for a query.
-SAMPLE, PARTITIONS, PROBES = 4096, 16, 13
+# Vectors that the partitions are learnt from at most, and the share of true neighbours that searches should find.
+SAMPLE, RECALL = 4096, 0.95
+# Partitions: a power of two between these, the more the more vectors there are, about so many in each.
+FEWEST, MOST, PER_PARTITION = 16, 64, 50_000
 GRAPH_NEIGHBOURS = 20
 # Most candidates and queries that one task compares at once.
 CANDIDATES, QUERIES = 50_000, 5_000
@@ -41,7 +47,7 @@ def _halves(graph: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return half
 
 
-def learn_partitions(sample: np.ndarray, partitions: int = PARTITIONS) -> np.ndarray:
+def learn_partitions(sample: np.ndarray, partitions: int = FEWEST) -> np.ndarray:
     """Weights (dimensions + 1, partitions) of a linear classifier of vectors into partitions."""
     rng = np.random.default_rng(0)
     near = (sample @ sample.T).astype(np.float32)
@@ -73,6 +79,17 @@ def learn_partitions(sample: np.ndarray, partitions: int = PARTITIONS) -> np.nda
     return weights
 
 
+def probes_needed(weights: np.ndarray, sample: np.ndarray, unseen: np.ndarray, recall: float = RECALL) -> int:
+    """How many partitions hold the share ``recall`` of the neighbours that ``unseen`` vectors have in ``sample``."""
+    k = min(GRAPH_NEIGHBOURS, len(sample))
+    near = np.argpartition(-(unseen @ sample.T), k - 1, axis=1)[:, :k]
+    part = (np.c_[sample, np.ones(len(sample))] @ weights).argmax(axis=1)
+    order = np.argsort(-(np.c_[unseen, np.ones(len(unseen))] @ weights), axis=1, kind="stable")
+    place = np.argsort(order, axis=1)
+    found = np.bincount(np.take_along_axis(place, part[near], axis=1).ravel(), minlength=weights.shape[1])
+    return int(np.searchsorted(np.cumsum(found), recall * found.sum())) + 1
+
+
 def _shares(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=1, keepdims=True))
     return powers / powers.sum(axis=1, keepdims=True)
@@ -123,8 +140,8 @@ def nearest_vectors(
     queries: DataFrame,
     k: int = 20,
     sample: int = SAMPLE,
-    partitions: int = PARTITIONS,
-    probes: int = PROBES,
+    partitions: int | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors of largest inner product found for each query.
 
@@ -135,6 +152,10 @@ def nearest_vectors(
     once. Fewer than ``k`` rows are returned if fewer candidates are in reach.
     Other columns are not used. Of equal vectors only the first ``k + 1`` ids can
     be among the nearest, so the rest of them are left out before the search.
+
+    ``sample`` bounds the vectors learnt from. The number of ``partitions`` follows
+    from that of the vectors and the number searched, ``probes``, from the sample,
+    unless they are given.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -156,7 +177,17 @@ def nearest_vectors(
     rows = candidates.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").collect()
     learnt = np.array([row.vector for row in rows])
     scale = float(np.sqrt((learnt**2).sum(axis=1).mean()))
-    weights = learn_partitions(learnt / scale, partitions)
+    learnt /= scale
+    if partitions is None:
+        partitions = FEWEST
+        while partitions < MOST and partitions * PER_PARTITION < most["count"]:
+            partitions *= 2
+    # A quarter is not learnt from, unless the sample is so small that every partition is searched.
+    unseen = len(learnt) // 4
+    weights = learn_partitions(learnt[unseen:], partitions)
+    if probes is None:
+        few = unseen < GRAPH_NEIGHBOURS
+        probes = partitions if few else probes_needed(weights, learnt[unseen:], learnt[:unseen])
 
     shape = "vec_id bigint, vector array<double>"
     placed = candidates.select("vec_id", "vector").mapInPandas(_probable(weights, scale, "at"), f"{shape}, at array<int>")

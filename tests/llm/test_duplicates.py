@@ -4,6 +4,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +98,21 @@ def test_repeated_strings_match_brute_force(spark, documents, monkeypatch, group
         expected[doc] = (len(text), sum(gone), runs, hashlib.sha256(kept).hexdigest())
     rows = repeated_passages.remove_repeated_passages(documents(texts)).collect()
     assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
+
+
+@pytest.mark.parametrize("similarity", [80, 85, 95])
+def test_near_signatures_share_an_index_entry(similarity):
+    indexed, rng = near.indexed_symbols(similarity), np.random.default_rng(4)
+    distance = near.largest_distance(indexed, similarity, near.UNSURE)
+    ones = rng.integers(0, 2**16, (500, near.SYMBOLS)).astype(np.uint16)
+    others = ones.copy()
+    for row in others:
+        row[rng.permutation(indexed)[:distance]] += 1
+    # The worst case: errors spread over the chunks as evenly as they can be.
+    others[0] = ones[0]
+    others[0, np.arange(distance) % (indexed // 4) * 4 + np.arange(distance) // (indexed // 4)] += 1
+    shared = np.zeros(500, bool)
+    entries = near._index_entries(indexed)
+    for a, b in zip(*(entries([pa.record_batch({"symbols": [r.tobytes() for r in s], "doc_id": range(500)})]) for s in (ones, others))):
+        shared |= a["entry"].to_numpy() == b["entry"].to_numpy()
+    assert shared.all()

@@ -1,5 +1,7 @@
 """Every corpus operator on empty tables, and on rows with NULLs, repeats, long texts and clashing column names."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +81,20 @@ def test_vectors_that_cannot_be_compared_take_no_part(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 1.0), (2, 9, 1.0), (3, 2, 0.5)]
     none = vectors.where("vec_id in (3, 4)")
     assert neighbours.nearest_vectors(none, none).count() == 0
+
+
+@pytest.mark.parametrize("clusters, most_probes", [(None, 16), (12, 4)])
+def test_most_true_neighbours_are_found(spark, clusters, most_probes):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((3000, 16))
+    if clusters:
+        vectors = 0.2 * vectors + rng.standard_normal((clusters, 16))[rng.integers(clusters, size=3000)]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(3000), "embedding": vectors.tolist(), "query_id": 0, "part": "x"}))
+    found = neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0")).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    true = {(20 * q, v) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in row}
+    assert len(true & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(true)
+    weights = neighbours.learn_partitions(vectors[1000:])
+    assert neighbours.probes_needed(weights, vectors[1000:], vectors[:1000]) <= most_probes
