@@ -34,8 +34,9 @@ from logframe.llm.words import mix
 
 LENGTH = 200
 HALF = LENGTH // 2
-# Limits of the table of repeated ranks, in bits as a power of two; a full table only lets more anchors into round 2.
-LEAST_BITS, MOST_BITS = 16, 28
+# Limits of the table of repeated ranks, in bits as a power of two, and the bits that a rank needs at least. Where the
+# largest table would be too full to tell ranks apart, joins find the anchors for round 2.
+LEAST_BITS, MOST_BITS, BITS_PER_RANK = 16, 28, 4
 # Anchors of one rank that are compared at once, and common ranks up to which their table, some 50 bytes each, is broadcast.
 GROUP, BROADCAST_RANKS = 100_000, 500_000
 
@@ -92,15 +93,28 @@ def _ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["rank", "place"])
 
 
-def _surroundings(table: np.ndarray):
-    """The anchors whose rank may be repeated, with the 100 bytes before and after each."""
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rank, text and position of every anchor."""
+    for batch in batches:
+        for text_id, text_check, text in zip(batch["text_id"].to_pylist(), batch["text_check"].to_pylist(), texts(batch["text"])):
+            at, ranks = anchors(text)
+            columns = [ranks.view(np.int64), np.full(len(at), text_id), np.full(len(at), text_check), at.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["rank", "text_id", "text_check", "at"])
+
+
+def _surroundings(table: np.ndarray | None):
+    """The anchors whose rank may be repeated, with the 100 bytes before and after each.
+
+    ``table`` tells which ranks; without one, the column ``places`` has the positions.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         around = np.r_[np.arange(-HALF, 0), np.arange(HALF, LENGTH)]
         for batch in batches:
-            for text_id, row_id, text in zip(batch["text_id"].to_pylist(), batch["row_id"].to_pylist(), texts(batch["text"])):
+            ids = zip(*(batch[name].to_pylist() for name in ("text_id", "text_check", "row_id")))
+            for i, ((text_id, text_check, row_id), text) in enumerate(zip(ids, texts(batch["text"]))):
                 at, ranks = anchors(text)
-                chosen = in_table(table, ranks) if len(at) else np.empty(0, bool)
+                chosen = np.isin(at, batch["places"][i].as_py()) if table is None else in_table(table, ranks)
                 if not chosen.any():
                     continue
                 at, ranks = at[chosen], ranks[chosen]
@@ -111,12 +125,13 @@ def _surroundings(table: np.ndarray):
                     [
                         pa.array(ranks.view(np.int64)),
                         pa.array(np.full(len(at), text_id, np.int64)),
+                        pa.array(np.full(len(at), text_check, np.int64)),
                         pa.array(np.full(len(at), row_id, np.int64)),
                         pa.array(at.astype(np.int32)),
                         pa.array(np.minimum(len(text) - at - HALF, HALF).astype(np.int32)),
                         pa.array([bytes_around[i : i + LENGTH] for i in range(0, len(bytes_around), LENGTH)], pa.binary()),
                     ],
-                    ["rank", "text_id", "row_id", "at", "after", "around"],
+                    ["rank", "text_id", "text_check", "row_id", "at", "after", "around"],
                 )
 
     return emit
@@ -137,7 +152,7 @@ def _repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         around = np.frombuffer(b"".join(frame["around"]), np.uint8).reshape(-1, LENGTH)
         at, after = frame["at"].to_numpy(np.int64), frame["after"].to_numpy(np.int64)
-        text_ids, divided = frame["text_id"].to_numpy(), frame["parts"].to_numpy() > 1
+        text_ids, divided = frame[["text_id", "text_check"]].to_numpy(), frame["parts"].to_numpy() > 1
         right = np.zeros((HALF + 1, len(frame)), np.uint64)
         for i in range(HALF):
             right[i + 1] = right[i] * _BASE + _BYTE_VALUES[around[:, HALF + i]]
@@ -164,14 +179,15 @@ def _repeated_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _spans(text_id: np.ndarray, start: np.ndarray, stop: np.ndarray, rank=None, window=None) -> pd.DataFrame:
     """Spans as rows; those given with their rank and window hash are not settled."""
     keys = {name: 0 if key is None else key.view(np.int64) for name, key in (("rank", rank), ("window", window))}
-    return pd.DataFrame({"text_id": text_id, "start": start, "stop": stop, "settled": rank is None, **keys})
+    ids = {"text_id": text_id[:, 0], "text_check": text_id[:, 1]}
+    return pd.DataFrame({**ids, "start": start, "stop": stop, "settled": rank is None, **keys})
 
 
 def _without_copies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Leave out anchors that stand in equal texts at the same place; they follow each other."""
     last = None
     for frame in frames:
-        keys = frame[["rank", "text_id", "at"]].to_numpy()
+        keys = frame[["rank", "text_id", "text_check", "at"]].to_numpy()
         new = np.r_[[last is None or (keys[0] != last).any()], (keys[1:] != keys[:-1]).any(axis=1)] if len(keys) else []
         last = keys[-1] if len(keys) else last
         yield frame[new]
@@ -209,42 +225,52 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    ).withColumn("text_id", F.xxhash64("text"))
+    )
+    # Two hashes of 64 bits tell texts apart, as one would be the same for a few pairs of ten billion texts.
+    ids = ["text_id", "text_check"]
+    docs = docs.withColumns({"text_id": F.xxhash64("text"), "text_check": F.xxhash64(F.lit(1), "text")})
     long_texts = docs.where(F.octet_length("text") >= LENGTH)
-    long_texts = long_texts.select("text_id", F.xxhash64("doc_id", "text_id").alias("row_id"), "text")
+    long_texts = long_texts.select(*ids, F.xxhash64("doc_id", "text_id").alias("row_id"), "text")
 
     ranks = long_texts.select("text_id", "text").mapInArrow(_ranks, "rank bigint, place bigint").groupBy("rank")
     repeated = ranks.agg(F.min("place").alias("a"), F.max("place").alias("b"), F.count("*").alias("anchors"))
     repeated = saved(repeated.where("a <> b").select("rank", "anchors"))
-    bits = min(max((16 * repeated.count()).bit_length(), LEAST_BITS), MOST_BITS)
-    table = bit_table(repeated.select(F.col("rank").alias("value")), bits)
+    number = repeated.count()
+    if number * BITS_PER_RANK <= 1 << MOST_BITS:
+        bits = min(max((16 * number).bit_length(), LEAST_BITS), MOST_BITS)
+        table, searched = bit_table(repeated.select(F.col("rank").alias("value")), bits), long_texts
+    else:
+        places = long_texts.mapInArrow(_places, "rank bigint, text_id bigint, text_check bigint, at int")
+        places = places.join(repeated.select("rank"), "rank", "left_semi").groupBy(*ids).agg(F.collect_set("at").alias("places"))
+        table, searched = None, long_texts.join(places, ids)
 
     common = repeated.where(F.col("anchors") > GROUP)
     common = common.select("rank", F.ceil(F.col("anchors") / GROUP).cast("int").alias("parts"))
     if common.count() <= BROADCAST_RANKS:
         common = F.broadcast(common)
-    shape = "rank bigint, text_id bigint, row_id bigint, at int, after int, around binary"
+    shape = "rank bigint, text_id bigint, text_check bigint, row_id bigint, at int, after int, around binary"
     found = saved(
-        long_texts.mapInArrow(_surroundings(table), shape)
+        searched.mapInArrow(_surroundings(table), shape)
         .join(common, "rank", "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.pmod("row_id", "parts").cast("int"))
         .drop("row_id")
         .repartition("rank", "part")
-        .sortWithinPartitions("rank", "part", "text_id", "at")
+        .sortWithinPartitions("rank", "part", *ids, "at")
         .mapInPandas(
-            _repeated_windows, "text_id bigint, start int, stop int, settled boolean, rank bigint, window bigint"
+            _repeated_windows,
+            "text_id bigint, text_check bigint, start int, stop int, settled boolean, rank bigint, window bigint",
         )
     )
     # A window has one row from each part of its rank at most.
     places = F.count("*").over(Window.partitionBy("rank", "window"))
     divided = found.where("not settled").withColumn("places", places).where("places > 1")
-    spans = found.where("settled").select("text_id", "start", "stop").union(divided.select("text_id", "start", "stop"))
-    copies = long_texts.groupBy("text_id").count().where("count > 1")
-    copies = copies.select("text_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop"))
-    spans = spans.union(copies).groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = found.where("settled").select(*ids, "start", "stop").union(divided.select(*ids, "start", "stop"))
+    copies = long_texts.groupBy(*ids).count().where("count > 1")
+    copies = copies.select(*ids, F.lit(0).alias("start"), F.lit(2**31 - 1).alias("stop"))
+    spans = spans.union(copies).groupBy(*ids).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return (
-        docs.join(spans, "text_id", "left")
+        docs.join(spans, ids, "left")
         .select("doc_id", "text", "spans")
         .mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
     )

@@ -73,9 +73,11 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("group", [100_000, 1])
-def test_repeated_strings_match_brute_force(spark, documents, monkeypatch, group):
+@pytest.mark.parametrize("group, bits", [(100_000, 4), (1, 4), (100_000, 1 << 30)])
+def test_repeated_strings_match_brute_force(spark, documents, monkeypatch, group, bits):
     monkeypatch.setattr(repeated_passages, "GROUP", group)
+    # With so many bits for each rank, the table is too small and joins find the anchors.
+    monkeypatch.setattr(repeated_passages, "BITS_PER_RANK", bits)
     rng = random.Random(3)
 
     def letters(n):
