@@ -101,11 +101,12 @@ def test_latest_per_key_breaks_ties(spark):
 
 
 def test_rank_label_shares_ranks(spark):
-    rows = [(1, "v", "EU1"), (2, "v", "EU1"), (2, "v", "EU1"), (5, "v", "EU1"), (3, "v", None), (4, "w", "EU1")]
-    df = spark.createDataFrame(rows, "id bigint, vehicle string, variant string")
-    out = rank_label(df, ["vehicle", "variant"], "id", "variant", "label")
-    got = sorted((r.id, r.label) for r in out.collect())
-    assert got == [(1, "EU1(1)"), (2, "EU1(2)"), (2, "EU1(2)"), (3, "(1)"), (4, "EU1(1)"), (5, "EU1(4)")]
+    rows = [("c7", "pay", 0.1), ("c7", "pay", 0.3), ("c7", "pay", 0.3), ("c7", "pay", 0.9), ("c7", None, 0.4),
+            ("c7", "order", 0.5), ("c9", "pay", 0.2)]
+    df = spark.createDataFrame(rows, "creative_id string, effect_type string, pcvr double")
+    out = rank_label(df, ["creative_id", "effect_type"], "pcvr", "effect_type", "place")
+    got = sorted((r.pcvr, r.place) for r in out.collect())
+    assert got == [(0.1, "pay(1)"), (0.2, "pay(1)"), (0.3, "pay(2)"), (0.3, "pay(2)"), (0.4, "(1)"), (0.5, "order(1)"), (0.9, "pay(4)")]
 
 
 def test_partition_count_and_number_rows(spark):
